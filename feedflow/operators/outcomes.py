@@ -104,10 +104,11 @@ def check_known_people(rows: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def check_duplicates(rows: DataFrame, history: DataFrame, candidate: Column) -> DataFrame:
-    """Add ``_duplicate`` for candidate rows whose (person, vaccine) is taken.
+    """Add ``dup_conflict`` for candidate rows whose (person, vaccine) is taken.
 
-    A pair is taken when it is in history, or when an earlier candidate in
-    (file_path, line_no, vaccine_id, location_id) order holds it.
+    A pair is taken when it is in history ('history'), or when an earlier
+    candidate in (file_path, line_no, vaccine_id, location_id) order holds it
+    ('batch'); the column is NULL for rows that are not duplicates.
     """
     flagged = rows.withColumn("_candidate", F.coalesce(candidate, F.lit(False)))
     cand_pairs = flagged.where("_candidate").select(
@@ -131,8 +132,11 @@ def check_duplicates(rows: DataFrame, history: DataFrame, candidate: Column) ->
     joined = flagged.withColumn("_salt", salt).join(
         per_pair, ["individual_id", "vaccine_id", "_salt"], "left"
     )
-    dup = F.col("_candidate") & (F.col("_in_hist") | (order_struct() > F.col("_first")))
-    return joined.withColumn("_duplicate", F.coalesce(dup, F.lit(False))).drop(
+    conflict = (
+        F.when(F.col("_candidate") & F.col("_in_hist"), F.lit("history"))
+        .when(F.col("_candidate") & (order_struct() > F.col("_first")), F.lit("batch"))
+    )
+    return joined.withColumn("dup_conflict", conflict).drop(
         "_salt", "_first", "_in_hist", "_candidate"
     )
 
@@ -151,7 +155,7 @@ def classify(
     ``split`` holds the data lines with ``n_fields`` and ``fields``; ``keep``
     names its columns to carry through (file_path and line_no at least).
     Output: the carried columns, vaccine_id, location_id, the cleansed typed
-    values, ``id_status``, ``raw_id`` and ``outcome``.
+    values, ``id_status``, ``raw_id``, ``dup_conflict`` and ``outcome``.
     """
     flagged = staging_flags(split, spec)
     typed = typed_lines(flagged, spec, keep)
@@ -167,8 +171,10 @@ def classify(
     candidate = F.col("_pre").isNull() & valid_id
     checked = check_duplicates(known, history, candidate)
     outcome = F.coalesce(
-        F.col("_pre"), F.when(F.col("_duplicate"), F.lit("duplicate_record")), F.lit("accepted")
+        F.col("_pre"),
+        F.when(F.col("dup_conflict").isNotNull(), F.lit("duplicate_record")),
+        F.lit("accepted"),
     )
     return checked.withColumn("outcome", outcome).drop(
-        "_pre", "_known", "_duplicate", "_short", "_too_long", "_missing", "_vaccine_ids", "_site_ids"
+        "_pre", "_known", "_short", "_too_long", "_missing", "_vaccine_ids", "_site_ids"
     )

@@ -21,7 +21,7 @@ from feedflow.spec import PERSON_COLUMNS, VACCINATION_FEED, FeedSpec
 # Largest file manifest broadcast to the line scan; larger ones are shuffled.
 MAX_BROADCAST_FILES = 2_000_000
 
-LINE_KEEP = ("file_path", "line_no", "raw_line", "provider", "load_id")
+LINE_KEEP = ("file_path", "line_no", "raw_line", "provider", "load_id", "modified_at")
 
 
 class FeedRun:
@@ -77,7 +77,7 @@ class FeedRun:
     def data_lines(self) -> DataFrame:
         """Data lines of pending files with provider and load id."""
         scanned = lines.scan_lines(self.tables.lines)
-        files = self.pending_small.select("file_path", "provider", "load_id")
+        files = self.pending_small.select("file_path", "provider", "load_id", "modified_at")
         return scanned.join(files, "file_path", "inner")
 
     @cached_property

@@ -26,7 +26,7 @@ pending AS (
             AND (l.last_step = 'complete' OR l.is_error))
 ),
 lines AS (
-    SELECT l.file_path, l.line_no, regexp_replace(l.raw_line, '\r$', '') AS raw_line, p.provider
+    SELECT l.file_path, l.line_no, regexp_replace(l.raw_line, '\r$', '') AS raw_line, p.provider, p.modified_at
     FROM feed_lines l JOIN pending p USING (file_path)
     WHERE l.line_no >= 2
 ),
@@ -86,7 +86,7 @@ date_parsed AS (
     FROM date_parts
 ),
 typed AS (
-    SELECT x.file_path, x.line_no, x.raw_line, x.provider, x.is_short, x.is_long,
+    SELECT x.file_path, x.line_no, x.raw_line, x.provider, x.modified_at, x.is_short, x.is_long,
         x.f[1] AS raw_id,
         CASE WHEN rtrim(x.f[1], ' ') IN ('', '0') THEN 'none'
              WHEN regexp_matches(trim(x.f[1], ' '), '^[-+]?[0-9]+$') AND try_cast(trim(x.f[1], ' ') AS BIGINT) IS NOT NULL THEN 'valid'
@@ -160,8 +160,9 @@ ranked AS (
                                ORDER BY file_path, line_no, vaccine_id, location_id)
         END AS pair_rank
     FROM pre p
-)
-SELECT file_path, line_no, vaccine_id, location_id,
+),
+outcomes AS (
+SELECT r.*,
     COALESCE(pre_reason,
              CASE WHEN pair_rank IS NOT NULL AND (pair_rank > 1 OR EXISTS (
                       SELECT 1 FROM vax_history h
@@ -169,3 +170,5 @@ SELECT file_path, line_no, vaccine_id, location_id,
                   THEN 'duplicate_record' END,
              'accepted') AS outcome
 FROM ranked r
+)
+SELECT file_path, line_no, vaccine_id, location_id, outcome FROM outcomes
