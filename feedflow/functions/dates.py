@@ -16,6 +16,7 @@ a AM/PM; 'quoted' text is literal. Month names and AM/PM ignore case.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from dataclasses import dataclass
 
@@ -63,26 +64,36 @@ _TOKEN_REGEX = {
 
 @dataclass(frozen=True)
 class DateStyle:
-    """One accepted style: its anchored regex and the role of each capture group."""
+    """One accepted style: its anchored regex, the role of each field and its separators.
+
+    ``separators`` is a regex character class of the style's literal text;
+    once the whole value matched ``regex``, splitting on it yields the fields
+    in order, so each style costs one match and one split per value.
+    """
 
     pattern: str
     regex: str
     roles: tuple[str, ...]
+    separators: str
 
 
 def compile_style(pattern: str) -> DateStyle:
-    regex, roles, pos = [], [], 0
+    regex, roles, literals, pos = [], [], set(), 0
     for token in _TOKEN.finditer(pattern):
+        literals.update(pattern[pos : token.start()])
         regex.append(re.escape(pattern[pos : token.start()]))
         text = token.group(0)
         if text.startswith("'"):
+            literals.update(text[1:-1])
             regex.append(re.escape(text[1:-1]))
         else:
             regex.append(_TOKEN_REGEX[text])
             roles.append(text)
         pos = token.end()
+    literals.update(pattern[pos:])
     regex.append(re.escape(pattern[pos:]))
-    return DateStyle(pattern, "^" + "".join(regex) + "$", tuple(roles))
+    separators = "[" + "".join(re.escape(c) for c in sorted(literals)) + "]+"
+    return DateStyle(pattern, "^" + "".join(regex) + "$", tuple(roles), separators)
 
 
 def _month_number(name: Column, names: tuple[str, ...]) -> Column:
@@ -90,11 +101,10 @@ def _month_number(name: Column, names: tuple[str, ...]) -> Column:
     return F.element_at(lookup, F.lower(name))
 
 
-def _style_date(value: Column, style: DateStyle) -> Column:
+def _style_date(value: Column, style: DateStyle, min_year: int | None = None) -> Column:
     """The date that ``style`` gives for ``value``, NULL if it does not fit."""
-    parts = {
-        role: F.regexp_extract(value, style.regex, i + 1) for i, role in enumerate(style.roles)
-    }
+    pieces = F.split(value, style.separators, -1)
+    parts = {role: F.get(pieces, i) for i, role in enumerate(style.roles)}
     checks = []
     if "yyyy" in parts:
         year = parts["yyyy"].cast("int")
@@ -102,6 +112,8 @@ def _style_date(value: Column, style: DateStyle) -> Column:
     else:
         short = parts["yy"].cast("int")
         year = F.when(short <= TWO_DIGIT_YEAR_PIVOT, short + 2000).otherwise(short + 1900)
+    if min_year is not None:
+        checks.append(year >= min_year)
     if "MMMM" in parts:
         month = _month_number(parts["MMMM"], MONTH_FULL)
     elif "MMM" in parts:
@@ -118,21 +130,28 @@ def _style_date(value: Column, style: DateStyle) -> Column:
     if "ss" in parts:
         checks.append(parts["ss"].cast("int") <= 59)
     built = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date")
-    fits = value.rlike(style.regex)
+    valid = F.lit(True)
     for check in checks:
-        fits = fits & check
-    return F.when(fits, built)
+        valid = valid & check
+    return F.when(value.rlike(style.regex), F.when(valid, built))
+
 
+def parse_date(col: Column, formats: tuple[str, ...], min_year: int | None = None) -> Column:
+    """Parse a space-trimmed free-form date with the first fitting style, else NULL.
 
-def parse_date(col: Column, formats: tuple[str, ...]) -> Column:
-    """Parse a space-trimmed free-form date with the first fitting style, else NULL."""
+    With ``min_year``, dates in earlier years count as unparseable.
+    """
     value = trim_spaces(col)
     styles = [compile_style(f) for f in formats]
-    return F.coalesce(*[_style_date(value, s) for s in styles])
+    return F.coalesce(*[_style_date(value, s, min_year) for s in styles])
 
 
 def parse_birth_date(col: Column, formats: tuple[str, ...], min_date: str) -> Column:
     """Like :func:`parse_date`, but dates before ``min_date`` count as unparseable."""
+    floor = dt.date.fromisoformat(min_date)
+    if (floor.month, floor.day) == (1, 1):
+        # A first of January floor is a year bound, checked before building the date.
+        return parse_date(col, formats, min_year=floor.year)
     parsed = parse_date(col, formats)
     return F.when(parsed >= F.lit(min_date).cast("date"), parsed)
 

@@ -22,7 +22,7 @@ _BLANK = r"(?U)^\s*$"
 
 def base_name(path: Column) -> Column:
     """Text after the last '/'."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def provider_piece(name: Column) -> Column:

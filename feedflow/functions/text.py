@@ -14,7 +14,7 @@ SPACE = " "
 
 def trim_spaces(col: Column) -> Column:
     """Remove leading and trailing U+0020 spaces."""
-    return F.trim(col, F.lit(SPACE))
+    return F.btrim(col, F.lit(SPACE))
 
 
 def rtrim_spaces(col: Column) -> Column:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedflow.session import ensure_checkpoint_dir
+
 DEFAULT_BUCKET_LINES = 100_000
 
 
@@ -37,11 +39,20 @@ def dense_ranks(
     for name, cond in counters.items():
         flagged = flagged.withColumn(f"_is_{name}", F.coalesce(cond, F.lit(False)).cast("long"))
 
-    counts = flagged.groupBy(group_col, "_bucket").agg(
-        *[F.sum(f"_is_{name}").alias(f"_n_{name}") for name in counters]
-    )
     # The bucket table has one row per bucket of lines: small next to the feed.
     before = Window.orderBy(group_col, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(group_col, "_bucket").orderBy(seq_col, *tie_cols)
+    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = flagged
+    for name in counters:
+        numbered = numbered.withColumn(f"_in_{name}", F.sum(f"_is_{name}").over(running))
+    # Materialise once: the counts and the numbering both read this result,
+    # so the upstream plan is not evaluated twice, and lineage is cut.
+    ensure_checkpoint_dir(df.sparkSession)
+    numbered = numbered.checkpoint()
+    counts = numbered.groupBy(group_col, "_bucket").agg(
+        *[F.sum(f"_is_{name}").alias(f"_n_{name}") for name in counters]
+    )
     offsets = counts.select(
         group_col,
         "_bucket",
@@ -51,12 +62,6 @@ def dense_ranks(
         ],
     )
 
-    inside = Window.partitionBy(group_col, "_bucket").orderBy(seq_col, *tie_cols)
-    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = flagged
-    for name in counters:
-        numbered = numbered.withColumn(f"_in_{name}", F.sum(f"_is_{name}").over(running))
-
     joined = numbered.join(offsets, [group_col, "_bucket"], "inner")
     for name in counters:
         joined = joined.withColumn(

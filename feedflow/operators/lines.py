@@ -25,6 +25,19 @@ def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(files.select("file_path"), "file_path", "left_semi")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrived in fewer partitions than there are cores.
+
+    Large inputs come in many splits and pass through untouched; a small
+    input held in one file (one row group) would otherwise run all of its
+    parsing in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def scan_lines(lines: DataFrame) -> DataFrame:
     """Data lines (line 2 on) with one trailing carriage return removed."""
     return lines.where(F.col("line_no") >= FIRST_DATA_LINE).select(

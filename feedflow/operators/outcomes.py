@@ -4,7 +4,8 @@ One row comes out per data line and per matched (vaccine, site) pair: when
 both lookups match, the line fans out to every pair of ids; otherwise it stays
 one row with both ids NULL. Reasons apply in the feed's precedence order.
 
-Scale notes. The lookups are broadcast (checked sizes). The two checks that
+Scale notes. Rows are materialised once after parsing and lookups (a
+reliable checkpoint), so the two joins below do not re-parse the feed. The lookups are broadcast (checked sizes). The two checks that
 need other big tables are joins keyed by person: existence in ``individuals``
 and uniqueness of (person, vaccine) against history and earlier rows. Rows
 without a person id carry a NULL key; to keep them from piling into a single
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from feedflow.operators.cleanse import cleansed_columns, missing_reason, raw_field_columns
 from feedflow.operators.lines import longest_field
 from feedflow.operators.lookup import attach_ids
+from feedflow.session import ensure_checkpoint_dir
 from feedflow.spec import FeedSpec
 
 ORDER_COLUMNS = ("file_path", "line_no", "vaccine_id", "location_id")
@@ -162,6 +164,10 @@ def classify(
     expanded = expand_matches(typed, vaccine_index, site_index).withColumn(
         "_pre", row_checks(spec)
     )
+    # Both person-keyed checks read these rows: materialise them once in the
+    # shared checkpoint folder so parsing and lookups run a single time.
+    ensure_checkpoint_dir(split.sparkSession)
+    expanded = expanded.checkpoint()
     valid_id = F.col("id_status") == "valid"
     known = check_known_people(expanded, people)
     unknown = F.col("_pre").isNull() & valid_id & F.col("_known").isNull()

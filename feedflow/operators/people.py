@@ -8,16 +8,22 @@ every person emits keys (birth date, sex, first name with i deletions, last
 name with j deletions) for i + j <= 2, and candidate pairs are found by an
 equi-join on those keys, then verified with the exact distance. Work grows
 with the number of people times the (small) number of deletion variants, not
-with the square of a block's size.
+with the square of a block's size. The variants are generated by a small
+Arrow-batched helper per name; joins, de-duplication and verification run in
+Spark.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pandas as pd
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedflow.functions.text import trim_spaces
-from feedflow.session import ensure_checkpoint_dir
+from feedflow.operators.lines import spread
+from feedflow.session import ensure_checkpoint_dir, ship_package
 
 MAX_NAME_DISTANCE = 2
 
@@ -81,51 +87,45 @@ def decrypt_people(encrypted: DataFrame, key: Column) -> DataFrame:
     )
 
 
-def _deletions(s: Column, k: int) -> Column:
-    """Distinct strings obtained by deleting exactly ``k`` (0, 1 or 2) characters."""
-    if k == 0:
-        return F.array(s)
-    n = F.length(s)
-
-    def drop_one(x: Column, i: Column) -> Column:
-        return F.concat(F.substring(x, 1, i - 1), F.substring(x, i + 1, 1 << 20))
-
-    ones = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: drop_one(s, i))
-    ones = F.when(n >= 1, ones).otherwise(F.array().cast("array<string>"))
-    if k == 1:
-        return F.array_distinct(ones)
-    twos = F.flatten(
-        F.transform(
-            ones,
-            lambda x: F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length(x), F.lit(1))), lambda i: drop_one(x, i)
-            ),
-        )
-    )
-    return F.array_distinct(F.when(n >= 2, twos).otherwise(F.array().cast("array<string>")))
+def _deletion_variants(text: str, k: int) -> set[str]:
+    """Strings obtained from ``text`` by deleting exactly ``k`` characters (k <= 2)."""
+    level = {text}
+    for _ in range(k):
+        level = {v[:i] + v[i + 1 :] for v in level for i in range(len(v))} if level else set()
+    return level
 
 
-def _pairs_of(firsts: Column, lasts: Column) -> Column:
-    """All (f, l) structs of two string arrays."""
+def _key_hash(first: str, last: str) -> int:
+    value = xxhash.xxh64_intdigest(first + "\x00" + last)
+    return value - (1 << 64) if value >= (1 << 63) else value
 
-    def with_first(f: Column) -> Column:
-        return F.transform(lasts, lambda last: F.struct(f.alias("f"), last.alias("l")))
 
-    return F.flatten(F.transform(firsts, with_first))
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _blocking_keys(first: pd.Series, last: pd.Series) -> pd.Series:
+    """Hashed (first variant, last variant) keys with i + j <= MAX_NAME_DISTANCE deletions.
 
+    A hash collision only adds a candidate, which the exact distance check
+    then discards, so hashing keeps the join key small without losing pairs.
+    """
 
-def _blocking_keys(first: Column, last: Column) -> Column:
-    """Array of (first variant, last variant) structs with i + j <= MAX_NAME_DISTANCE deletions."""
-    parts = [
-        _pairs_of(_deletions(first, i), _deletions(last, j))
-        for i in range(MAX_NAME_DISTANCE + 1)
-        for j in range(MAX_NAME_DISTANCE + 1 - i)
-    ]
-    return F.array_distinct(F.concat(*parts))
+    def keys(f: str, ll: str) -> list[int]:
+        firsts = [_deletion_variants(f, i) for i in range(MAX_NAME_DISTANCE + 1)]
+        lasts = [_deletion_variants(ll, j) for j in range(MAX_NAME_DISTANCE + 1)]
+        out = {
+            _key_hash(a, b)
+            for i in range(MAX_NAME_DISTANCE + 1)
+            for j in range(MAX_NAME_DISTANCE + 1 - i)
+            for a in firsts[i]
+            for b in lasts[j]
+        }
+        return sorted(out)
+
+    return pd.Series([keys(f, ll) for f, ll in zip(first, last)])
 
 
 def candidate_pairs(people: DataFrame) -> DataFrame:
     """Pairs (a < b) with equal birth date and sex and name distance <= 2."""
+    ship_package(people.sparkSession)
     base = people.select(
         "individual_id",
         "date_of_birth",
@@ -136,7 +136,7 @@ def candidate_pairs(people: DataFrame) -> DataFrame:
         "address_city",
         "address_zip",
     ).where(F.col("date_of_birth").isNotNull() & F.col("_first").isNotNull() & F.col("_last").isNotNull())
-    keys = base.select(
+    keys = spread(base).select(
         "individual_id",
         "date_of_birth",
         "_sex",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedflow.operators import keys, lines, lookup, manifest, outcomes
 from feedflow.operators.cleanse import padded_state
+from feedflow.session import ensure_checkpoint_dir
 from feedflow.sources.tables import FeedTables
 from feedflow.spec import PERSON_COLUMNS, VACCINATION_FEED, FeedSpec
 
@@ -69,14 +70,20 @@ class FeedRun:
 
     @cached_property
     def pending_small(self) -> DataFrame:
-        """The pending manifest, broadcast when its row count is under the bound."""
-        return lookup.sized_broadcast(self.pending_with_ids, MAX_BROADCAST_FILES)
+        """The run's pending manifest as a checkpointed snapshot, broadcast when small.
+
+        Checkpointing fixes the run's file list and load ids once, and keeps
+        file-name predicates from being re-evaluated on every line.
+        """
+        ensure_checkpoint_dir(self.tables.spark)
+        snapshot = self.pending_with_ids.checkpoint()
+        return lookup.sized_broadcast(snapshot, MAX_BROADCAST_FILES)
 
     # ---- lines ----------------------------------------------------------
     @cached_property
     def data_lines(self) -> DataFrame:
         """Data lines of pending files with provider and load id."""
-        scanned = lines.scan_lines(self.tables.lines)
+        scanned = lines.scan_lines(lines.spread(self.tables.lines))
         files = self.pending_small.select("file_path", "provider", "load_id", "modified_at")
         return scanned.join(files, "file_path", "inner")
 

@@ -13,11 +13,14 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
     """A local session tuned for small runs: UTC, adaptive execution, no web UI."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("feedflow")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -41,3 +44,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="feedflow-checkpoints-")
     sc.setCheckpointDir(folder)
     return folder
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Python UDFs refer to the package's functions by module; workers on other
+    machines need the code, so it is zipped and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="feedflow-code-"), "feedflow.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
