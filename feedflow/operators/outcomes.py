@@ -143,6 +143,27 @@ def check_duplicates(rows: DataFrame, history: DataFrame, candidate: Column) ->
     )
 
 
+def pre_classify(
+    split: DataFrame,
+    spec: FeedSpec,
+    vaccine_index: DataFrame,
+    site_index: DataFrame,
+    keep: tuple[str, ...],
+) -> DataFrame:
+    """Rows fanned out to lookup pairs with ``_pre``: the first row-local reason.
+
+    The result is materialised once in the shared checkpoint folder: both
+    person-keyed checks read it, so parsing and lookups run a single time.
+    """
+    flagged = staging_flags(split, spec)
+    typed = typed_lines(flagged, spec, keep)
+    expanded = expand_matches(typed, vaccine_index, site_index).withColumn(
+        "_pre", row_checks(spec)
+    )
+    ensure_checkpoint_dir(split.sparkSession)
+    return expanded.checkpoint()
+
+
 def classify(
     split: DataFrame,
     spec: FeedSpec,
@@ -159,15 +180,7 @@ def classify(
     Output: the carried columns, vaccine_id, location_id, the cleansed typed
     values, ``id_status``, ``raw_id``, ``dup_conflict`` and ``outcome``.
     """
-    flagged = staging_flags(split, spec)
-    typed = typed_lines(flagged, spec, keep)
-    expanded = expand_matches(typed, vaccine_index, site_index).withColumn(
-        "_pre", row_checks(spec)
-    )
-    # Both person-keyed checks read these rows: materialise them once in the
-    # shared checkpoint folder so parsing and lookups run a single time.
-    ensure_checkpoint_dir(split.sparkSession)
-    expanded = expanded.checkpoint()
+    expanded = pre_classify(split, spec, vaccine_index, site_index, keep)
     valid_id = F.col("id_status") == "valid"
     known = check_known_people(expanded, people)
     unknown = F.col("_pre").isNull() & valid_id & F.col("_known").isNull()
@@ -181,6 +194,7 @@ def classify(
         F.when(F.col("dup_conflict").isNotNull(), F.lit("duplicate_record")),
         F.lit("accepted"),
     )
-    return checked.withColumn("outcome", outcome).drop(
-        "_pre", "_known", "_short", "_too_long", "_missing", "_vaccine_ids", "_site_ids"
-    )
+    return checked.withColumn("outcome", outcome).drop(*HELPER_COLUMNS)
+
+
+HELPER_COLUMNS = ("_pre", "_known", "_short", "_too_long", "_missing", "_vaccine_ids", "_site_ids")

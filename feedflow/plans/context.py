@@ -100,17 +100,33 @@ class FeedRun:
         )
 
     @cached_property
-    def bronze(self) -> DataFrame:
-        """Staged rows: dense row_number in (file_path, line_no) order, raw fields."""
+    def staged_ranked(self) -> DataFrame:
+        """Staged rows with their dense row_number in (file_path, line_no) order.
+
+        Carries the line's lineage columns besides the raw fields, so that the
+        stored bronze table can feed promotion and rejects on its own.
+        """
         from feedflow.operators.cleanse import raw_field_columns
 
-        ranked = keys.dense_ranks(self.staged, "file_path", "line_no", counters={"row_number": F.lit(True)})
+        ranked = keys.dense_ranks(
+            self.staged, "file_path", "line_no", counters={"row_number": F.lit(True)}
+        )
         return ranked.select(
             F.col("row_number").cast("long"),
             "load_id",
             "file_path",
             "line_no",
             *raw_field_columns(self.spec),
+            "raw_line",
+            "provider",
+            "modified_at",
+        )
+
+    @cached_property
+    def bronze(self) -> DataFrame:
+        """Staged rows as the bronze table shows them: row number, load id, raw fields."""
+        return self.staged_ranked.select(
+            "row_number", "load_id", "file_path", "line_no", *self.spec.field_names
         )
 
     # ---- lookups --------------------------------------------------------
@@ -144,55 +160,72 @@ class FeedRun:
     @cached_property
     def keyed(self) -> DataFrame:
         """Accepted rows with dense silver ids and new person ids."""
-        ranked = keys.dense_ranks(
-            self.accepted,
-            "file_path",
-            "line_no",
-            tie_cols=("vaccine_id", "location_id"),
-            counters={"silver_id": F.lit(True), "_new_rank": F.col("id_status") == "none"},
-        )
-        base = manifest.max_id(self.people, "individual_id")
-        return ranked.withColumn("new_individual_id", base + F.col("_new_rank")).drop("_new_rank")
+        return key_rows(self.accepted, manifest.max_id(self.people, "individual_id"))
 
     @cached_property
     def silver(self) -> DataFrame:
-        """Silver rows: supplied id (NULL for new people), cleansed person and event."""
-        return self.keyed.select(
-            F.col("silver_id").cast("long"),
-            "file_path",
-            "line_no",
-            "individual_id",
-            *self.person_columns(),
-            F.col("vaccine_id").cast("int"),
-            "vaccination_date",
-            F.col("location_id").cast("short"),
-            "dose_number",
-            "new_individual_id",
-            "load_id",
-            "provider",
-        )
+        return silver_rows(self.keyed, self.spec)
 
     @cached_property
     def records(self) -> DataFrame:
-        """Gold vaccination records this run produces."""
-        return self.keyed.select(
-            F.coalesce("individual_id", "new_individual_id").alias("individual_id"),
-            F.col("vaccine_id").cast("int"),
-            "vaccination_date",
-            F.col("location_id").cast("short"),
-            "dose_number",
-        )
+        return record_rows(self.keyed)
 
     @cached_property
     def new_people(self) -> DataFrame:
-        """One new gold person per accepted row without a supplied id."""
-        return self.keyed.where(F.col("new_individual_id").isNotNull()).select(
-            F.col("new_individual_id").alias("individual_id"), *self.person_columns()
-        )
+        return new_people_rows(self.keyed, self.spec)
 
-    def person_columns(self) -> list:
-        """Person columns as stored in gold (the state code padded to its width)."""
-        return [
-            padded_state(self.spec).alias(c) if c == self.spec.state_field else F.col(c)
-            for c in PERSON_COLUMNS
-        ]
+
+def key_rows(accepted: DataFrame, people_base, silver_offset=0, new_offset=0) -> DataFrame:
+    """Dense silver ids, and new person ids for rows without one, in outcome order.
+
+    ``people_base`` is the largest existing person id; the offsets continue
+    numbering after earlier promotion batches of the same run.
+    """
+    ranked = keys.dense_ranks(
+        accepted,
+        "file_path",
+        "line_no",
+        tie_cols=("vaccine_id", "location_id"),
+        counters={"silver_id": F.lit(True), "_new_rank": F.col("id_status") == "none"},
+    )
+    return ranked.withColumn("silver_id", F.col("silver_id") + F.lit(silver_offset)).withColumn(
+        "new_individual_id", people_base + F.lit(new_offset) + F.col("_new_rank")
+    ).drop("_new_rank")
+
+
+def person_columns(spec: FeedSpec) -> list:
+    """Person columns as stored in gold (the state code padded to its width)."""
+    return [padded_state(spec).alias(c) if c == spec.state_field else F.col(c) for c in PERSON_COLUMNS]
+
+
+def silver_rows(keyed: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Silver rows: supplied id (NULL for new people), cleansed person and event."""
+    return keyed.select(
+        F.col("silver_id").cast("long"),
+        "file_path",
+        "line_no",
+        "individual_id",
+        *person_columns(spec),
+        F.col("vaccine_id").cast("int"),
+        "vaccination_date",
+        F.col("location_id").cast("short"),
+        "dose_number",
+    )
+
+
+def record_rows(keyed: DataFrame) -> DataFrame:
+    """Gold vaccination records: supplied or new person id, vaccine, date, site, dose."""
+    return keyed.select(
+        F.coalesce("individual_id", "new_individual_id").alias("individual_id"),
+        F.col("vaccine_id").cast("int"),
+        "vaccination_date",
+        F.col("location_id").cast("short"),
+        "dose_number",
+    )
+
+
+def new_people_rows(keyed: DataFrame, spec: FeedSpec) -> DataFrame:
+    """One new gold person per accepted row without a supplied id."""
+    return keyed.where(F.col("new_individual_id").isNotNull()).select(
+        F.col("new_individual_id").alias("individual_id"), *person_columns(spec)
+    )
