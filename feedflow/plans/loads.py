@@ -68,6 +68,7 @@ def promote(
     people: DataFrame,
     history: DataFrame,
     batch_size: int | None = None,
+    all_people: DataFrame | None = None,
 ) -> list[tuple[DataFrame, DataFrame]]:
     """Classify staged rows and key the accepted ones, optionally in row-number batches.
 
@@ -78,7 +79,7 @@ def promote(
     result does not depend on the batch size.
     """
     spec = run.spec
-    base_people = manifest.max_id(people, "individual_id")
+    base_people = manifest.max_id(all_people if all_people is not None else people, "individual_id")
     if batch_size is None:
         ranges = [None]
     else:
@@ -132,14 +133,30 @@ def load_files(
     files: DataFrame | None = None,
     clock: Clock = utc_now,
     batch_size: int | None = None,
+    only_waiting: bool = False,
+    known_people: DataFrame | None = None,
 ) -> DataFrame:
-    """Load ``files`` (default: every pending file) as one quarantine run; its load-log rows."""
+    """Load ``files`` (default: every pending file) as one quarantine run; its load-log rows.
+
+    ``only_waiting`` keeps just the given files that are admitted and not yet
+    consumed or archived (for replayed stream batches). ``known_people``
+    replaces the people that supplied ids are checked against.
+    """
     tables = store.base
     log = store.load_log()
-    people = store.individuals()
+    people = store.individuals() if known_people is None else known_people
     history = store.records()
     probe = FeedRun(tables, spec, load_log=log)
-    chosen = files if files is not None else _pending(store, probe, log)
+    if files is None:
+        chosen = _pending(store, probe, log)
+    elif only_waiting:
+        named = manifest.discover_files(files, spec)
+        waiting = manifest.pending_files(named, log)
+        chosen = waiting.join(
+            store.archived_versions(), ["file_path", "file_size", "modified_at"], "left_anti"
+        )
+    else:
+        chosen = files
     run = FeedRun(tables, spec, pending_override=chosen, people=people, history=history, load_log=log)
     handled = run.pending_small
     if handled.isEmpty():
@@ -157,7 +174,7 @@ def load_files(
         "load_events", run_id, _events(staged_files, "staged", started, rows_staged=F.col("_n")), step="staged"
     )
 
-    batches = promote(run, bronze, people, history, batch_size)
+    batches = promote(run, bronze, people, history, batch_size, store.individuals())
     for k, (classified, keyed) in enumerate(batches, start=1):
         part = {"batch": str(k)}
         store.write("silver", run_id, _silver_with_lineage(keyed, spec), **part)
