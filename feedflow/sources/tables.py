@@ -32,9 +32,19 @@ TABLE_NAMES = (
 class FeedTables:
     """Lazily opened input tables under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        files: DataFrame | None = None,
+        lines: DataFrame | None = None,
+    ):
         self.spark = spark
         self.root = root
+        if files is not None:
+            self.__dict__["files"] = files
+        if lines is not None:
+            self.__dict__["lines"] = lines
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, f"{name}.parquet")
@@ -77,3 +87,11 @@ class FeedTables:
 
 def read_tables(spark: SparkSession, root: str) -> FeedTables:
     return FeedTables(spark, root)
+
+
+def with_landing(spark: SparkSession, root: str, landing_folder: str) -> FeedTables:
+    """Tables under ``root`` with the manifest and lines read from a landing folder of files."""
+    from feedflow.sources.landing import read_landing
+
+    files, lines = read_landing(spark, landing_folder)
+    return FeedTables(spark, root, files=files, lines=lines)
