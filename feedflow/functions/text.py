@@ -50,4 +50,4 @@ def whitelist_code(col: Column, allowed: tuple[str, ...]) -> Column:
 
 def strip_one_trailing_cr(col: Column) -> Column:
     """Drop one trailing carriage return, the remainder of a CRLF line ending."""
-    return F.regexp_replace(col, "\r$", "")
+    return F.when(col.endswith("\r"), F.substring(col, F.lit(1), F.length(col) - 1)).otherwise(col)

@@ -64,8 +64,11 @@ def split_fields(scanned: DataFrame, spec: FeedSpec) -> DataFrame:
     return with_fields(scanned, spec).select("file_path", "line_no", "n_fields", "fields")
 
 
-def longest_field(fields_col: str = "fields") -> F.Column:
-    return F.array_max(F.transform(F.col(fields_col), lambda x: F.length(x)))
+def longest_field(fields_col: str = "fields", width: int = 15) -> F.Column:
+    """Length of the longest of the first ``width`` fields (plain expressions, no lambda)."""
+    return F.greatest(
+        *[F.coalesce(F.length(F.get(F.col(fields_col), i)), F.lit(0)) for i in range(width)]
+    )
 
 
 def route_short_lines(split: DataFrame, spec: FeedSpec) -> DataFrame:

@@ -57,22 +57,13 @@ def expand_matches(typed: DataFrame, vaccine_index: DataFrame, site_index: DataF
     with_vs = attach_ids(with_v, "location_name", site_index, "_site_ids")
     staged = ~F.col("_short") & ~F.col("_too_long")
     both = staged & F.col("_vaccine_ids").isNotNull() & F.col("_site_ids").isNotNull()
-    pairs = F.flatten(
-        F.transform(
-            F.col("_vaccine_ids"),
-            lambda v: F.transform(
-                F.col("_site_ids"), lambda s: F.struct(v.alias("vaccine_id"), s.alias("location_id"))
-            ),
-        )
-    )
-    none = F.array(
-        F.struct(F.lit(None).cast("int").alias("vaccine_id"), F.lit(None).cast("short").alias("location_id"))
-    )
+    no_id = F.array(F.lit(None))
     return (
-        with_vs.withColumn("_pair", F.explode(F.when(both, pairs).otherwise(none)))
-        .withColumn("vaccine_id", F.col("_pair.vaccine_id"))
-        .withColumn("location_id", F.col("_pair.location_id"))
-        .drop("_pair")
+        with_vs.withColumn(
+            "vaccine_id", F.explode(F.when(both, F.col("_vaccine_ids")).otherwise(no_id.cast("array<int>")))
+        ).withColumn(
+            "location_id", F.explode(F.when(both, F.col("_site_ids")).otherwise(no_id.cast("array<short>")))
+        )
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedflow.functions.dates import utc_date
+from feedflow.operators.lines import longest_field
 from feedflow.operators.lookup import sized_broadcast
 from feedflow.plans.context import FeedRun
 from feedflow.plans.sql import with_outcomes
@@ -34,7 +35,7 @@ def run_summary(run: FeedRun) -> DataFrame:
     """One row of totals for the run (all zero when nothing is pending)."""
     spark = run.tables.spark
     staged = (F.col("n_fields") >= run.spec.n_fields) & (
-        F.array_max(F.transform("fields", lambda x: F.length(x))) <= run.spec.staging_width
+        longest_field() <= run.spec.staging_width
     )
     line_totals = run.split.agg(
         F.count(F.lit(1)).cast("long").alias("data_lines"),
