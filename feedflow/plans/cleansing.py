@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedflow.operators import outcomes
 from feedflow.operators.lookup import attach_ids, name_collisions
 from feedflow.plans.context import FeedRun
+from feedflow.plans.sql import with_outcomes
 from feedflow.sources.tables import read_tables
 
 LINE_KEY = ("file_path", "line_no")
@@ -82,9 +83,8 @@ def lookup_name_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _expanded(run: FeedRun) -> DataFrame:
-    flagged = outcomes.staging_flags(run.staged, run.spec)
-    typed = outcomes.typed_lines(flagged, run.spec, LINE_KEY)
-    return outcomes.expand_matches(typed, run.vaccine_index, run.site_index)
+    """Staged rows fanned out to lookup pairs, materialised with their typed values."""
+    return outcomes.pre_classify(run.staged, run.spec, run.vaccine_index, run.site_index, LINE_KEY)
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -135,3 +135,60 @@ UNION ALL
 SELECT 'site', lower(rtrim(location_name, ' ')), list_sort(list_distinct(list(location_id::INT)))
 FROM vax_sites WHERE location_name IS NOT NULL GROUP BY 2 HAVING count(*) >= 2
 """
+
+_STAGED = "FROM typed WHERE NOT is_short AND NOT is_long"
+
+NORMALIZE_INDIVIDUAL_ID_SQL = with_outcomes(
+    f"SELECT file_path, line_no, raw_id, individual_id, id_status AS status {_STAGED}"
+)
+
+CLEAN_TEXT_FIELDS_SQL = with_outcomes(
+    "SELECT file_path, line_no, first_name, middle_initial, last_name, address_line1, address_line2, "
+    f"address_city, address_state, address_zip, vaccine_name, location_name, dose_number {_STAGED}"
+)
+
+WHITELIST_SEX_CODE_SQL = with_outcomes(f"SELECT file_path, line_no, sex_at_birth {_STAGED}")
+
+PARSE_VACCINATION_DATE_SQL = with_outcomes(f"SELECT file_path, line_no, vaccination_date {_STAGED}")
+
+PARSE_BIRTH_DATE_SQL = with_outcomes(f"SELECT file_path, line_no, date_of_birth {_STAGED}")
+
+REQUIRE_FIELDS_SQL = with_outcomes(
+    """SELECT file_path, line_no,
+       CASE WHEN first_name IS NULL THEN 'missing_first_name'
+            WHEN last_name IS NULL THEN 'missing_last_name'
+            WHEN vaccination_date IS NULL THEN 'bad_vaccination_date' END AS missing
+"""
+    + _STAGED
+)
+
+LOOKUP_VACCINE_SQL = with_outcomes(
+    f"""SELECT t.file_path, t.line_no, v.vaccine_id
+FROM (SELECT * {_STAGED}) t
+LEFT JOIN vaccines v ON lower(rtrim(v.vaccine_name, ' ')) = lower(rtrim(t.vaccine_name, ' '))"""
+)
+
+LOOKUP_LOCATION_SQL = with_outcomes(
+    f"""SELECT t.file_path, t.line_no, s.location_id
+FROM (SELECT * {_STAGED}) t
+LEFT JOIN vax_sites s ON lower(rtrim(s.location_name, ' ')) = lower(rtrim(t.location_name, ' '))"""
+)
+
+CHECK_NOT_NULL_SQL = with_outcomes(
+    """SELECT file_path, line_no, vaccine_id, location_id,
+       CASE WHEN date_of_birth IS NULL THEN 'bad_date_of_birth' ELSE 'bad_sex' END AS reason
+FROM expanded
+WHERE NOT is_short AND NOT is_long AND vaccine_id IS NOT NULL AND location_id IS NOT NULL
+  AND first_name IS NOT NULL AND last_name IS NOT NULL AND vaccination_date IS NOT NULL
+  AND (date_of_birth IS NULL OR sex_at_birth IS NULL)"""
+)
+
+CHECK_FOREIGN_KEY_SQL = with_outcomes(
+    f"""SELECT file_path, line_no, individual_id, 'unknown_individual' AS reason {_STAGED}
+  AND id_status = 'valid'
+  AND individual_id NOT IN (SELECT individual_id FROM individuals WHERE individual_id IS NOT NULL)"""
+)
+
+CHECK_CONVERTIBLE_ID_SQL = with_outcomes(
+    f"SELECT file_path, line_no, raw_id, 'bad_individual_id' AS reason {_STAGED} AND id_status = 'bad'"
+)

@@ -500,3 +500,71 @@ SELECT p.org AS organization, r.individual_id, r.vaccine_id, r.vaccination_date,
 FROM patients p JOIN rec r USING (individual_id)
 WHERE r.organization IS NULL OR r.organization <> p.org
 """
+
+_GOLD_AFTER_RUN = """, todays AS (
+    SELECT CASE WHEN id_status = 'valid' THEN individual_id
+                ELSE (SELECT coalesce(max(individual_id), 0) FROM individuals)
+                     + row_number() OVER (PARTITION BY id_status = 'valid'
+                                          ORDER BY file_path, line_no, vaccine_id, location_id) END
+               AS individual_id,
+           vaccine_id, vaccination_date, location_id, dose_number, id_status, first_name, middle_initial,
+           last_name, date_of_birth, sex_at_birth, address_line1, address_line2, address_city,
+           CASE WHEN length(address_state) < 2 THEN rpad(address_state, 2, ' ') ELSE address_state END
+               AS address_state,
+           address_zip
+    FROM outcomes WHERE outcome = 'accepted'
+), allrec AS (
+    SELECT individual_id, vaccine_id::INT AS vaccine_id, vaccination_date, location_id::SMALLINT AS location_id,
+           dose_number FROM vax_history
+    UNION ALL
+    SELECT individual_id, vaccine_id, vaccination_date, location_id, dose_number FROM todays
+), allpeople AS (
+    SELECT individual_id, first_name, middle_initial, last_name, date_of_birth, sex_at_birth, address_line1,
+           address_line2, address_city, address_state, address_zip FROM individuals
+    UNION ALL
+    SELECT individual_id, first_name, middle_initial, last_name, date_of_birth, sex_at_birth, address_line1,
+           address_line2, address_city, address_state, address_zip FROM todays WHERE id_status = 'none'
+)
+"""
+
+GOLD_RECORDS_AFTER_LOAD_SQL = with_outcomes(_GOLD_AFTER_RUN + "SELECT * FROM allrec")
+
+GOLD_INDIVIDUALS_AFTER_LOAD_SQL = with_outcomes(_GOLD_AFTER_RUN + "SELECT * FROM allpeople")
+
+APPEND_INDIVIDUALS_SQL = with_outcomes(
+    _GOLD_AFTER_RUN
+    + """SELECT individual_id, first_name, middle_initial, last_name, date_of_birth, sex_at_birth, address_line1,
+       address_line2, address_city, address_state, address_zip FROM todays WHERE id_status = 'none'"""
+)
+
+VACCINATIONS_BY_SITE_MONTH_SQL = with_outcomes(
+    _GOLD_AFTER_RUN
+    + """SELECT location_id, vaccine_id, date_trunc('month', vaccination_date)::DATE AS month,
+       count(*) AS n_records, count(DISTINCT individual_id) AS n_people
+FROM allrec GROUP BY 1, 2, 3"""
+)
+
+INDIVIDUAL_HISTORY_EXTRACT_SQL = with_outcomes(
+    _GOLD_AFTER_RUN
+    + """SELECT r.individual_id, r.vaccine_id, v.vaccine_name, v.manufacturer, r.vaccination_date, r.location_id,
+       s.location_name, s.organization, r.dose_number
+FROM allrec r LEFT JOIN vaccines v ON v.vaccine_id = r.vaccine_id
+LEFT JOIN vax_sites s ON s.location_id = r.location_id"""
+)
+
+VACCINE_COVERAGE_BY_AGE_BAND_SQL = with_outcomes(
+    _GOLD_AFTER_RUN
+    + """, aged AS (
+    SELECT r.vaccine_id, r.individual_id,
+           year(r.vaccination_date) - year(p.date_of_birth)
+             - CASE WHEN r.vaccination_date < (p.date_of_birth
+                    + to_years((year(r.vaccination_date) - year(p.date_of_birth))::INT))::DATE THEN 1 ELSE 0 END
+             AS age
+    FROM allrec r JOIN allpeople p USING (individual_id)
+)
+SELECT vaccine_id,
+       CASE WHEN age < 0 THEN 'invalid' WHEN age <= 4 THEN '0-4' WHEN age <= 17 THEN '5-17'
+            WHEN age <= 49 THEN '18-49' WHEN age <= 64 THEN '50-64' ELSE '65+' END AS age_band,
+       count(*) AS n_records, count(DISTINCT individual_id) AS n_people
+FROM aged GROUP BY 1, 2"""
+)
