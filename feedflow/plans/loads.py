@@ -120,6 +120,30 @@ def _archive_rows(run: FeedRun, files: DataFrame) -> DataFrame:
     return lines.select("file_path", "file_size", "modified_at", "line_no", "raw_line").unionByName(empty)
 
 
+def record_skipped(store: TableStore, run_id: int, run: FeedRun, at: dt.datetime) -> None:
+    """Audit event for each landing file skipped for lack of a usable provider.
+
+    A file version is recorded once: versions recorded by earlier runs are left out.
+    """
+    named = run.files_named.where(F.col("skip_reason").isNotNull()).join(
+        store.base.files.select("file_path", "file_size", "modified_at"), "file_path"
+    )
+    earlier = store.table("skipped_files")
+    if earlier is not None:
+        named = named.join(
+            earlier.select("file_path", "file_size", "modified_at"),
+            ["file_path", "file_size", "modified_at"],
+            "left_anti",
+        )
+    store.write(
+        "skipped_files",
+        run_id,
+        named.select(
+            "file_path", "file_size", "modified_at", "skip_reason", F.lit(at).cast("timestamp").alias("at")
+        ),
+    )
+
+
 def _pending(store: TableStore, run: FeedRun, log: DataFrame) -> DataFrame:
     waiting = manifest.pending_files(run.manifest, log)
     return waiting.join(
@@ -164,6 +188,7 @@ def load_files(
 
     run_id = store.open_run("quarantine")
     started = clock()
+    record_skipped(store, run_id, probe, started)
     store.write("load_events", run_id, _events(handled, "started", started), step="started")
 
     store.write("bronze", run_id, run.staged_ranked)
@@ -267,6 +292,15 @@ def _run_table(store: TableStore, table: str) -> DataFrame:
     return df.drop("run_id", "batch")
 
 
+def skipped_files(spark: SparkSession, root: str) -> DataFrame:
+    """Record the landing files skipped for lack of a provider; return their events."""
+    store = new_store(spark, root)
+    run_id = store.open_run("audit")
+    record_skipped(store, run_id, FeedRun(store.base), utc_now())
+    store.close_run(run_id, "audit")
+    return _run_table(store, "skipped_files")
+
+
 def stage_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows the daily load staged and wrote (row number, load id, raw fields)."""
     store = store_after_daily_load(spark, root)
