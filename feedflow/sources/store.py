@@ -115,6 +115,10 @@ class TableStore:
         self._mark(run_id, "open", policy)
         return run_id
 
+    def last_closed_run(self) -> int | None:
+        """The highest closed run id, or None before the first run closes."""
+        return self.closed_run_ids().agg(F.max("run_id")).first()[0]
+
     def close_run(self, run_id: int, policy: str) -> None:
         self._mark(run_id, "closed", policy)
 

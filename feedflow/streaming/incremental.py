@@ -117,10 +117,12 @@ class RejectCounter:
     def __call__(self, store: TableStore, log: DataFrame, epoch_id: int) -> None:
         spark = store.spark
         rejects = store.table("rejects")
-        if rejects is None:
+        last = store.last_closed_run()
+        if rejects is None or last is None or log.isEmpty():
             delta = None
         else:
-            batch = rejects.join(log.select("load_id", "provider"), "load_id")
+            # Only this batch's run folder is read (partition pruning on run_id).
+            batch = rejects.where(F.col("run_id") == last).join(log.select("load_id", "provider"), "load_id")
             delta = reject_counts(batch.withColumnRenamed("reason", "outcome"))
         previous = self._version(spark, below=epoch_id)
         parts = [d for d in (previous, delta) if d is not None]
