@@ -130,3 +130,22 @@ QUARANTINE_REJECT_REASONS_SQL = with_outcomes(
     """SELECT file_path, line_no, vaccine_id, location_id, outcome AS reason, raw_line
 FROM outcomes WHERE outcome <> 'accepted'"""
 )
+
+LATEST_KNOWN_ADDRESS_SQL = with_outcomes(
+    """, latest AS (
+    SELECT individual_id,
+           arg_max(struct_pack(a1 := address_line1, a2 := address_line2, c := address_city,
+                               s := CASE WHEN length(address_state) < 2 THEN rpad(address_state, 2, ' ')
+                                         ELSE address_state END,
+                               z := address_zip),
+                   (file_path, line_no, vaccine_id, location_id)) AS a
+    FROM outcomes WHERE outcome = 'accepted' AND id_status = 'valid'
+    GROUP BY individual_id
+)
+SELECT l.individual_id, l.a.a1 AS address_line1, l.a.a2 AS address_line2, l.a.c AS address_city,
+       l.a.s AS address_state, l.a.z AS address_zip,
+       NOT (l.a.a1 IS NOT DISTINCT FROM i.address_line1 AND l.a.a2 IS NOT DISTINCT FROM i.address_line2
+            AND l.a.c IS NOT DISTINCT FROM i.address_city AND l.a.s IS NOT DISTINCT FROM i.address_state
+            AND l.a.z IS NOT DISTINCT FROM i.address_zip) AS changed
+FROM latest l LEFT JOIN individuals i USING (individual_id)"""
+)
