@@ -92,7 +92,7 @@ def promote(
         part = bronze if rng is None else bronze.where(F.col("row_number").between(*rng))
         classified = outcomes.classify(
             bronze_as_split(part, spec), spec, run.vaccine_index, run.site_index, people, seen, LINE_KEEP
-        )
+        ).checkpoint()
         accepted = classified.where(F.col("outcome") == "accepted")
         keyed = key_rows(accepted, base_people, silver_offset, new_offset)
         counts = keyed.agg(
@@ -206,18 +206,7 @@ def load_files(
         store.write("individuals", run_id, new_people_rows(keyed, spec), **part)
         store.write("records", run_id, record_rows(keyed), **part)
         store.write("rejects", run_id, _rejects(classified), **part)
-    not_staged = outcomes.classify(
-        run.split.where(
-            (F.col("n_fields") < spec.n_fields) | (line_ops.longest_field() > spec.staging_width)
-        ),
-        spec,
-        run.vaccine_index,
-        run.site_index,
-        people,
-        history,
-        LINE_KEEP,
-    )
-    store.write("rejects", run_id, _rejects(not_staged), batch="0")
+    store.write("rejects", run_id, not_staged_rejects(run), batch="0")
 
     ended = clock()
     store.write("load_events", run_id, _events(handled, "promoted", ended), step="promoted")
@@ -234,6 +223,26 @@ def _silver_with_lineage(keyed: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
+def not_staged_rejects(run: FeedRun) -> DataFrame:
+    """Rejects for lines that never reach staging: too few fields or an over-wide field.
+
+    Their reason is decided by the line alone and they match no lookup, so
+    they skip the classifier's joins.
+    """
+    spec = run.spec
+    short = F.col("n_fields") < spec.n_fields
+    wide = line_ops.longest_field() > spec.staging_width
+    return run.split.where(short | wide).select(
+        "load_id",
+        "file_path",
+        "line_no",
+        F.lit(None).cast("int").alias("vaccine_id"),
+        F.lit(None).cast("short").alias("location_id"),
+        F.when(short, F.lit("short_line")).otherwise(F.lit("field_too_long")).alias("reason"),
+        "raw_line",
+    )
+
+
 def _rejects(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") != "accepted").select(
         "load_id",
