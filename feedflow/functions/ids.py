@@ -1,8 +1,8 @@
 """Person id normalisation.
 
-The original load tested the raw id with a lenient "is numeric" check and
-then converted it to a 64-bit integer, so some values looked numeric but could
-not be converted (and failed the load). We reproduce that split with two
+Person ids are screened with a lenient "is numeric" test and then converted
+to a 64-bit integer, so some values look numeric but cannot be converted
+(and are rejected as malformed). We reproduce that split with two
 patterns: INTEGER values convert; values that only match NUMERIC are flagged
 as malformed numbers; anything else means "no id supplied".
 """
@@ -16,7 +16,7 @@ from feedflow.functions.text import rtrim_spaces, trim_spaces
 
 # A whole number with an optional sign: converts to a 64-bit id when it fits.
 INTEGER_PATTERN = r"^[-+]?[0-9]+$"
-# What the original lenient numeric test accepts (decimals, thousands
+# What the lenient numeric test accepts (decimals, thousands
 # separators, a currency sign, exponents, a lone sign).
 NUMERIC_PATTERN = r"^[-+]?[$]?([0-9,]*[.]?[0-9]*|([0-9]+[.]?[0-9]*|[.][0-9]+)[eEdD][-+]?[0-9]+)$"
 

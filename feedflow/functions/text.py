@@ -1,7 +1,7 @@
 """Text cleansing expressions.
 
 Only the ASCII space (U+0020) is trimmed: tabs, no-break spaces and other
-white space are data and stay in the value, as the original load did.
+white space are data and stay in the value.
 """
 
 from __future__ import annotations

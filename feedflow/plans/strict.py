@@ -1,4 +1,4 @@
-"""The strict load: a fatal row fails its whole file, as the original constraints did.
+"""The strict load: a fatal row fails its whole file, as key and NOT NULL constraints would.
 
 Files count in path order (their load ids), each as its own load: a file's
 duplicates and known people are judged against history, the known people

@@ -122,8 +122,8 @@ VACCINATION_REJECT_ORDER = (
     "duplicate_record",
 )
 
-# Reasons that fail a whole file under the strict policy (the database
-# constraints of the original load refused these rows).
+# Reasons that fail a whole file under the strict policy (rows a relational
+# target with key and NOT NULL constraints would refuse).
 VACCINATION_FATAL_REASONS = frozenset(
     {
         "field_too_long",
