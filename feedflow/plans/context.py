@@ -198,8 +198,11 @@ def person_columns(spec: FeedSpec) -> list:
     return [padded_state(spec).alias(c) if c == spec.state_field else F.col(c) for c in PERSON_COLUMNS]
 
 
-def silver_rows(keyed: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Silver rows: supplied id (NULL for new people), cleansed person and event."""
+def silver_rows(keyed: DataFrame, spec: FeedSpec, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Silver rows: supplied id (NULL for new people), cleansed person and event.
+
+    ``extra`` names lineage columns to keep after the silver columns.
+    """
     return keyed.select(
         F.col("silver_id").cast("long"),
         "file_path",
@@ -210,6 +213,7 @@ def silver_rows(keyed: DataFrame, spec: FeedSpec) -> DataFrame:
         "vaccination_date",
         F.col("location_id").cast("short"),
         "dose_number",
+        *extra,
     )
 
 

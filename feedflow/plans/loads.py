@@ -218,9 +218,7 @@ def load_files(
 
 def _silver_with_lineage(keyed: DataFrame, spec: FeedSpec) -> DataFrame:
     """Silver rows plus the load id they came from (silver keeps its lineage)."""
-    return silver_rows(keyed, spec).join(
-        keyed.select("silver_id", "load_id"), "silver_id"
-    )
+    return silver_rows(keyed, spec, extra=("load_id",))
 
 
 def not_staged_rejects(run: FeedRun) -> DataFrame:
