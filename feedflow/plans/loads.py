@@ -389,3 +389,28 @@ def seed_lookup_tables(spark: SparkSession, root: str) -> DataFrame:
         )
     )
 
+
+
+def load_directory(
+    spark: SparkSession,
+    landing_folder: str,
+    tables_root: str,
+    store_root: str,
+    policy: str = "quarantine",
+) -> DataFrame:
+    """Load every waiting file of a landing folder of text files; this run's load log.
+
+    ``tables_root`` holds the lookups and the state known before the first run
+    (vaccines, vax_sites, individuals, vax_history, load_log as Parquet);
+    ``store_root`` is where runs are written (reachable by every executor).
+    Calling it again, daily, loads only files that arrived or changed since.
+    """
+    from feedflow.plans.strict import strict_load
+    from feedflow.sources.tables import with_landing
+
+    store = TableStore(spark, store_root, with_landing(spark, tables_root, landing_folder))
+    if policy == "strict":
+        return strict_load(store)
+    if policy != "quarantine":
+        raise ValueError(f"unknown policy {policy!r}")
+    return load_files(store)

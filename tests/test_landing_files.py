@@ -144,3 +144,16 @@ def test_line_numbers_across_splits(spark):
         assert lines.agg(F.min("line_no"), F.max("line_no"), F.count_distinct("line_no")).first() == (1, 20000, 20000)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_load_directory_daily_reruns(spark, landing):
+    tables, drop = landing
+    store_root = fresh_root(spark)
+    first = loads.load_directory(spark, drop, tables.root, store_root)
+    assert first.count() == 4
+    assert loads.load_directory(spark, drop, tables.root, store_root).count() == 0
+    with open(os.path.join(drop, "vax_NEW_20230403.csv"), "w") as fh:
+        fh.write(EXAMPLE.splitlines()[0] + "\n" + EXAMPLE.splitlines()[2] + "\n")
+    later = loads.load_directory(spark, drop, tables.root, store_root).collect()
+    assert [os.path.basename(r.file_path) for r in later] == ["vax_NEW_20230403.csv"]
+    assert later[0].rows_staged == 1 and later[0].last_step == "complete"
