@@ -146,6 +146,22 @@ def test_line_numbers_across_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
+def test_example_file_under_strict_policy(spark, landing):
+    tables, _ = landing
+    drop = tempfile.mkdtemp(prefix="feedflow-test-")
+    with open(os.path.join(drop, "vax_MGH_20230401.csv"), "w", newline="") as fh:
+        fh.write(EXAMPLE)
+    store_root = fresh_root(spark)
+    (row,) = loads.load_directory(spark, drop, tables.root, store_root, policy="strict").collect()
+    assert (row.is_error, row.last_step, row.rows_staged, row.error_message) == (
+        True, "staged", 17, "bad_individual_id"
+    )
+    assert row.ended_at is not None
+    store = TableStore(spark, store_root, tables)
+    assert store.table("silver").count() == 0 and store.table("records").count() == 0
+    assert store.table("raw_archive").count() == len(EXAMPLE.splitlines())
+
+
 def test_load_directory_daily_reruns(spark, landing):
     tables, drop = landing
     store_root = fresh_root(spark)
