@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.llm import bpe, tokencounts
+from feedflow.llm import bpe, quality, tokencounts, toxicity, urls
 
 #: Longest text, in tokens, that a training example can hold.
 CONTEXT_TOKENS = 2048
@@ -47,3 +47,35 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, probability of good quality and verdict for every document."""
+    docs = table(spark, folder, "documents")
+    return quality.judge(docs, quality.fit_quality(docs, table(spark, folder, "labels")))
+
+
+def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of toxicity of every document."""
+    docs = table(spark, folder, "documents")
+    return toxicity.severity(docs, toxicity.fit_toxicity(docs, table(spark, folder, "labels")))
+
+
+#: What the corpus takes from and leaves out, by host and path.
+URL_RULES = [
+    urls.Rule("allow", "org/"),
+    urls.Rule("block", "example.org/es/"),
+    urls.Rule("block", "example.org/en/1"),
+    urls.Rule("allow", "com/fr/"),
+    urls.Rule("block", "com/de/"),
+]
+
+
+#: Words in host names that public blocklists are full of.
+BAD_HOST_TERMS = ["ads", "adult", "bet", "bets", "casino", "escort", "malware", "pills", "poker", "porn", "spam", "viagra", "warez", "xxx"]
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    pages = table(spark, folder, "pages")
+    return urls.judge(pages, URL_RULES, urls.label_by_terms(pages, BAD_HOST_TERMS))

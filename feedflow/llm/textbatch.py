@@ -141,10 +141,10 @@ def blocks(texts: pa.Array | pa.ChunkedArray, fold: np.ndarray | None = None, si
 
 
 def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
-    """Which of ``n`` positions lie in a window of ``size`` that begins at one of ``starts``."""
-    steps = np.zeros(n + 1, np.int32)
-    np.add.at(steps, starts, 1)
-    np.add.at(steps, np.minimum(starts + size, n), -1)
+    """Which of ``n`` positions lie in a window of ``size`` that begins at one of ``starts``, each given once."""
+    steps = np.zeros(n + size + 1, np.int32)
+    steps[starts] = 1
+    steps[starts + size] -= 1
     return np.cumsum(steps[:n]) > 0
 
 
