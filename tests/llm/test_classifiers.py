@@ -58,11 +58,11 @@ def test_quality_without_both_classes(labels):
 
 def test_toxicity_learns_words_and_their_number(spark):
     # Invented stand-ins for insults.
-    texts = [good(i) + (" Zork!" + " zorkish blah" * (i % 12) if i % 7 == 0 else "") for i in range(700)]
+    texts = [good(i) + (" Zorkelish!" * (1 + i // 7 % 12) if i % 7 == 0 else "") for i in range(700)]
     sample = pa.table({"text": texts, "label": [int(i % 7 == 0) for i in range(700)]})
     model = toxicity.fit(sample["text"], toxicity.grades_from_flags(sample))
     assert (np.diff(model.thresholds) >= 0).all()
-    new = [good(1001), "zork " + good(1002), "zork zorkish " * 9 + good(1003), None, ""]
+    new = [good(1001), "zorkelish " + good(1002), "zorkelish " * 9 + good(1003), None, ""]
     got = {r.doc_id: r for r in toxicity.severity(documents(spark, new), model).collect()}
     assert [got[i].toxic for i in range(5)] == [False, True, True, False, False]
     assert got[0].severity < got[1].severity < got[2].severity
