@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.llm import bpe, quality, tokencounts, toxicity, urls
+from feedflow.llm import bpe, decontaminate, quality, tokencounts, toxicity, urls
 
 #: Longest text, in tokens, that a training example can hold.
 CONTEXT_TOKENS = 2048
@@ -79,3 +79,18 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL."""
     pages = table(spark, folder, "pages")
     return urls.judge(pages, URL_RULES, urls.label_by_terms(pages, BAD_HOST_TERMS))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document also stands in the benchmark, and a digest of the items."""
+    found = decontaminate.matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    n_hit = F.size("hits").cast("long")
+    items = F.array_sort(F.col("items").cast("array<string>"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items).cast("binary"), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )

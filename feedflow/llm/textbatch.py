@@ -22,6 +22,12 @@ BLOCK_BYTES = 1 << 21
 NOT_SPACE = np.ones(256, dtype=bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 
+#: ASCII letters, digits and all other characters make words too; LOWER maps A-Z to a-z.
+LETTERS_DIGITS = np.zeros(256, bool)
+LETTERS_DIGITS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 0x20
+
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]

@@ -20,17 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.llm.labelled import labelled_sample
-from feedflow.llm.textbatch import Block, blocks
+from feedflow.llm.textbatch import LETTERS_DIGITS, LOWER, Block, blocks
 from feedflow.session import ship_package
 
 TABLE_BITS = 20
 
-#: Words are runs of ASCII letters, digits and all other characters; case is ignored for A-Z.
-WORD_BYTES = np.zeros(256, bool)
-WORD_BYTES[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[0x41:0x5B] += 0x20
-
 #: Inflected and compound words are known by how they begin.
 STEM_BYTES = (4, 6, 7, 8)
 
@@ -43,7 +37,7 @@ def word_counts(block: Block, keep: np.ndarray | None = None) -> tuple[np.ndarra
 
     Features are words and the stems they begin with.
     """
-    words = block.words(WORD_BYTES)
+    words = block.words(LETTERS_DIGITS)
     features = [(words.docs, words.codes)]
     for size in STEM_BYTES:
         longer = np.flatnonzero(words.ends - words.starts > size)
