@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.llm import bpe, decontaminate, quality, tokencounts, toxicity, urls
+from feedflow.llm import bpe, decontaminate, neardup, quality, tokencounts, toxicity, urls
 
 #: Longest text, in tokens, that a training example can hold.
 CONTEXT_TOKENS = 2048
@@ -94,3 +94,8 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", items).cast("binary"), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return neardup.near_duplicate_groups(table(spark, folder, "documents"))
