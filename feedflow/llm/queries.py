@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.llm import bpe, decontaminate, neardup, quality, tokencounts, toxicity, urls
+from feedflow.llm import bpe, decontaminate, neardup, quality, substrings, suffixes, tokencounts, toxicity, urls
 
 #: Longest text, in tokens, that a training example can hold.
 CONTEXT_TOKENS = 2048
@@ -99,3 +99,16 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return neardup.near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document also stand earlier in the corpus, and a digest of the rest."""
+    kept = substrings.remove_repeated_passages(table(spark, folder, "documents"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document an earlier one has too, and a digest of the rest."""
+    kept = suffixes.remove_repeated_bytes(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
