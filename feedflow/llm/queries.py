@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.llm import bpe, decontaminate, neardup, quality, substrings, suffixes, tokencounts, toxicity, urls
+from feedflow.llm import bpe, decontaminate, licenses, neardup, quality, substrings, suffixes, tokencounts, toxicity, urls
 
 #: Longest text, in tokens, that a training example can hold.
 CONTEXT_TOKENS = 2048
@@ -112,3 +112,11 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of every document an earlier one has too, and a digest of the rest."""
     kept = suffixes.remove_repeated_bytes(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license of every document; a document is a file in the directory of its source and language."""
+    docs = table(spark, folder, "documents")
+    files = docs.select("doc_id", "text", F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string")).alias("path"))
+    found = licenses.scan(files)
+    return found.withColumn("doc_id", F.regexp_extract("path", r"[^/]*$", 0).cast("long")).select("doc_id", "license", "found_in", "cosine", "licensed_directory")
