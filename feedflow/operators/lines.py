@@ -25,19 +25,6 @@ def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(files.select("file_path"), "file_path", "left_semi")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that arrived in fewer partitions than there are cores.
-
-    Large inputs come in many splits and pass through untouched; a small
-    input held in one file (one row group) would otherwise run all of its
-    parsing in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def scan_lines(lines: DataFrame) -> DataFrame:
     """Data lines (line 2 on) with one trailing carriage return removed."""
     return lines.where(F.col("line_no") >= FIRST_DATA_LINE).select(
@@ -64,10 +51,10 @@ def split_fields(scanned: DataFrame, spec: FeedSpec) -> DataFrame:
     return with_fields(scanned, spec).select("file_path", "line_no", "n_fields", "fields")
 
 
-def longest_field(fields_col: str = "fields", width: int = 15) -> F.Column:
-    """Length of the longest of the first ``width`` fields (plain expressions, no lambda)."""
+def longest_field(spec: FeedSpec, fields_col: str = "fields") -> F.Column:
+    """Length of the longest of the fields that ``spec`` names (plain expressions, no lambda)."""
     return F.greatest(
-        *[F.coalesce(F.length(F.get(F.col(fields_col), i)), F.lit(0)) for i in range(width)]
+        F.lit(0), *[F.coalesce(F.length(F.get(F.col(fields_col), i)), F.lit(0)) for i in range(spec.n_fields)]
     )
 
 
@@ -80,7 +67,7 @@ def route_short_lines(split: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def check_width(split: DataFrame, spec: FeedSpec) -> DataFrame:
     """Full-width lines with a field longer than the staging width."""
-    longest = longest_field()
+    longest = longest_field(spec)
     return split.where(
         (F.col("n_fields") >= spec.n_fields) & (longest > spec.staging_width)
     ).select(
@@ -166,8 +153,10 @@ def resent_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     ).select("file_path", "original_path", "n_lines")
 
     # Confirm: every line of the copy equals the original's line of the same number.
+    # Only lines of the files concerned take part in the comparison.
     copy_lines = lines.join(candidates.select("file_path", "original_path"), "file_path")
-    orig_lines = lines.select(
+    originals = candidates.select(F.col("original_path").alias("file_path")).distinct()
+    orig_lines = lines_of(lines, originals).select(
         F.col("file_path").alias("original_path"),
         "line_no",
         F.col("raw_line").alias("_orig_line"),

@@ -3,8 +3,8 @@
 Matching ignores case and trailing spaces; leading characters, accents and
 inner spaces must match exactly. A name may belong to several ids, and every
 id is a match. Each lookup is first reduced to one row per match key holding
-the sorted array of its ids; that small index is broadcast only after its row
-count has been checked against a bound, and otherwise joined with a shuffle.
+the sorted array of its ids. Spark broadcasts that index if it is small in bytes,
+and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -14,16 +14,6 @@ from pyspark.sql import functions as F
 
 from feedflow.functions.text import match_key
 
-# Largest lookup index broadcast to every task; bigger ones are shuffled.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup_index(dim: DataFrame, name_col: str, id_col: str, id_type: str) -> DataFrame:
     """One row per match key: ``_key`` and ``_ids`` (sorted distinct ids)."""
     return (

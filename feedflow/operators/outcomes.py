@@ -5,7 +5,7 @@ both lookups match, the line fans out to every pair of ids; otherwise it stays
 one row with both ids NULL. Reasons apply in the feed's precedence order.
 
 Scale notes. Rows are materialised once after parsing and lookups (a
-reliable checkpoint), so the two joins below do not re-parse the feed. The lookups are broadcast (checked sizes). The two checks that
+reliable checkpoint), so the two joins below do not re-parse the feed. Spark broadcasts the lookups if they are small in bytes. The two checks that
 need other big tables are joins keyed by person: existence in ``individuals``
 and uniqueness of (person, vaccine) against history and earlier rows. Rows
 without a person id carry a NULL key; to keep them from piling into a single
@@ -38,7 +38,7 @@ def staging_flags(split: DataFrame, spec: FeedSpec) -> DataFrame:
     """Add ``_short`` and ``_too_long``: lines that never reach staging."""
     short = F.col("n_fields") < spec.n_fields
     return split.withColumn("_short", short).withColumn(
-        "_too_long", ~short & (longest_field() > spec.staging_width)
+        "_too_long", ~short & (longest_field(spec) > spec.staging_width)
     )
 
 

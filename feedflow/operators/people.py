@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedflow.functions.text import trim_spaces
-from feedflow.operators.lines import spread
 from feedflow.session import ensure_checkpoint_dir, ship_package
 
 MAX_NAME_DISTANCE = 2
@@ -136,7 +135,7 @@ def candidate_pairs(people: DataFrame) -> DataFrame:
         "address_city",
         "address_zip",
     ).where(F.col("date_of_birth").isNotNull() & F.col("_first").isNotNull() & F.col("_last").isNotNull())
-    keys = spread(base).select(
+    keys = base.select(
         "individual_id",
         "date_of_birth",
         "_sex",

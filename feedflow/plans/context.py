@@ -19,9 +19,6 @@ from feedflow.session import ensure_checkpoint_dir
 from feedflow.sources.tables import FeedTables
 from feedflow.spec import PERSON_COLUMNS, VACCINATION_FEED, FeedSpec
 
-# Largest file manifest broadcast to the line scan; larger ones are shuffled.
-MAX_BROADCAST_FILES = 2_000_000
-
 LINE_KEEP = ("file_path", "line_no", "raw_line", "provider", "load_id", "modified_at")
 
 
@@ -70,20 +67,19 @@ class FeedRun:
 
     @cached_property
     def pending_small(self) -> DataFrame:
-        """The run's pending manifest as a checkpointed snapshot, broadcast when small.
+        """The run's pending manifest as a checkpointed snapshot.
 
         Checkpointing fixes the run's file list and load ids once, and keeps
         file-name predicates from being re-evaluated on every line.
         """
         ensure_checkpoint_dir(self.tables.spark)
-        snapshot = self.pending_with_ids.checkpoint()
-        return lookup.sized_broadcast(snapshot, MAX_BROADCAST_FILES)
+        return self.pending_with_ids.checkpoint()
 
     # ---- lines ----------------------------------------------------------
     @cached_property
     def data_lines(self) -> DataFrame:
         """Data lines of pending files with provider and load id."""
-        scanned = lines.scan_lines(lines.spread(self.tables.lines))
+        scanned = lines.scan_lines(self.tables.lines_in(self.pending_small))
         files = self.pending_small.select("file_path", "provider", "load_id", "modified_at")
         return scanned.join(files, "file_path", "inner")
 
@@ -96,7 +92,7 @@ class FeedRun:
         """Full-width lines with no over-wide field: what staging accepts."""
         return self.split.where(
             (F.col("n_fields") >= self.spec.n_fields)
-            & (lines.longest_field() <= self.spec.staging_width)
+            & (lines.longest_field(self.spec) <= self.spec.staging_width)
         )
 
     @cached_property
@@ -132,13 +128,11 @@ class FeedRun:
     # ---- lookups --------------------------------------------------------
     @cached_property
     def vaccine_index(self) -> DataFrame:
-        idx = lookup.lookup_index(self.tables.vaccines, "vaccine_name", "vaccine_id", "int")
-        return lookup.sized_broadcast(idx)
+        return lookup.lookup_index(self.tables.vaccines, "vaccine_name", "vaccine_id", "int")
 
     @cached_property
     def site_index(self) -> DataFrame:
-        idx = lookup.lookup_index(self.tables.sites, "location_name", "location_id", "short")
-        return lookup.sized_broadcast(idx)
+        return lookup.lookup_index(self.tables.sites, "location_name", "location_id", "short")
 
     # ---- outcomes -------------------------------------------------------
     @cached_property

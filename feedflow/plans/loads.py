@@ -5,8 +5,8 @@ run), the single-file load and the strict load. It writes, in this order and
 each into the run's own folders: start events, bronze, staged events, silver,
 new people, records, rejects, completion events, the raw archive, and last
 the run's closing marker. Nothing of a run is visible before it closes, and a
-retried run replaces its own folders, so a crash at any point followed by a
-retry ends in the same tables as one clean run. Running the job again over
+retry is a new run, so a crash at any point followed by a retry ends in the
+same tables as one clean run. Running the job again over
 the tables it wrote finds nothing pending and writes nothing.
 """
 
@@ -69,6 +69,7 @@ def promote(
     history: DataFrame,
     batch_size: int | None = None,
     all_people: DataFrame | None = None,
+    last_silver_id: int = 0,
 ) -> list[tuple[DataFrame, DataFrame]]:
     """Classify staged rows and key the accepted ones, optionally in row-number batches.
 
@@ -76,7 +77,8 @@ def promote(
     consecutive row-number ranges, so the (file_path, line_no) order is kept;
     each batch judges duplicates against history plus the records accepted by
     earlier batches and continues the earlier batches' numbering, so the
-    result does not depend on the batch size.
+    result does not depend on the batch size. Silver ids go on after
+    ``last_silver_id``.
     """
     spec = run.spec
     base_people = manifest.max_id(all_people if all_people is not None else people, "individual_id")
@@ -86,7 +88,7 @@ def promote(
         top = bronze.agg(F.coalesce(F.max("row_number"), F.lit(0))).first()[0]
         ranges = [(lo, lo + batch_size - 1) for lo in range(1, int(top) + 1, batch_size)] or [None]
     done: list[tuple[DataFrame, DataFrame]] = []
-    silver_offset, new_offset = 0, 0
+    silver_offset, new_offset = last_silver_id, 0
     seen = history
     for rng in ranges:
         part = bronze if rng is None else bronze.where(F.col("row_number").between(*rng))
@@ -107,7 +109,7 @@ def promote(
 
 def _archive_rows(run: FeedRun, files: DataFrame) -> DataFrame:
     """Every line of each handled file, header included; a zero-byte file as one empty row."""
-    lines = line_ops.lines_of(run.tables.lines, files).join(
+    lines = run.tables.lines_in(files).join(
         files.select("file_path", "file_size", "modified_at"), "file_path"
     )
     empty = files.where(F.col("file_size") == 0).select(
@@ -120,14 +122,19 @@ def _archive_rows(run: FeedRun, files: DataFrame) -> DataFrame:
     return lines.select("file_path", "file_size", "modified_at", "line_no", "raw_line").unionByName(empty)
 
 
-def record_skipped(store: TableStore, run_id: int, run: FeedRun, at: dt.datetime) -> None:
-    """Audit event for each landing file skipped for lack of a usable provider.
+def newly_skipped(store: TableStore, run: FeedRun) -> DataFrame:
+    """Landing files that no load can take, with the reason: no usable provider, or a hidden name.
 
-    A file version is recorded once: versions recorded by earlier runs are left out.
+    A file version is named once: versions recorded by earlier runs are left out.
     """
     named = run.files_named.where(F.col("skip_reason").isNotNull()).join(
         store.base.files.select("file_path", "file_size", "modified_at"), "file_path"
     )
+    hidden = store.base.hidden_files
+    if hidden is not None:
+        named = named.select("file_path", "file_size", "modified_at", "skip_reason").unionByName(
+            hidden.withColumn("skip_reason", F.lit("hidden_name"))
+        )
     earlier = store.table("skipped_files")
     if earlier is not None:
         named = named.join(
@@ -135,13 +142,29 @@ def record_skipped(store: TableStore, run_id: int, run: FeedRun, at: dt.datetime
             ["file_path", "file_size", "modified_at"],
             "left_anti",
         )
-    store.write(
-        "skipped_files",
-        run_id,
-        named.select(
-            "file_path", "file_size", "modified_at", "skip_reason", F.lit(at).cast("timestamp").alias("at")
-        ),
-    )
+    return named.select("file_path", "file_size", "modified_at", "skip_reason")
+
+
+def record_skipped(store: TableStore, run_id: int, skipped: DataFrame, at: dt.datetime) -> None:
+    """Audit event for each skipped landing file."""
+    store.write("skipped_files", run_id, skipped.withColumn("at", F.lit(at).cast("timestamp")))
+
+
+def only_skipped(store: TableStore, skipped: DataFrame, at: dt.datetime) -> DataFrame:
+    """End a load that found nothing to load: record skipped files if there are new ones; no load-log rows."""
+    if not skipped.isEmpty():
+        run_id = store.open_run("audit")
+        record_skipped(store, run_id, skipped, at)
+        store.close_run(run_id, "audit")
+    return store.spark.createDataFrame([], store.load_log().schema).select(*LOAD_LOG_COLUMNS)
+
+
+def archive(store: TableStore, run_id: int, run: FeedRun, handled: DataFrame) -> None:
+    """Keep the lines of the handled files, and one row per file; versions kept before are left out."""
+    version = ["file_path", "file_size", "modified_at"]
+    fresh = handled.join(store.archived_versions(), version, "left_anti")
+    store.write("raw_archive", run_id, _archive_rows(run, fresh))
+    store.write("archived_files", run_id, fresh.select(*version))
 
 
 def _pending(store: TableStore, run: FeedRun, log: DataFrame) -> DataFrame:
@@ -183,12 +206,13 @@ def load_files(
         chosen = files
     run = FeedRun(tables, spec, pending_override=chosen, people=people, history=history, load_log=log)
     handled = run.pending_small
+    skipped = newly_skipped(store, probe)
     if handled.isEmpty():
-        return store.spark.createDataFrame([], log.schema).select(*LOAD_LOG_COLUMNS)
+        return only_skipped(store, skipped, clock())
 
     run_id = store.open_run("quarantine")
     started = clock()
-    record_skipped(store, run_id, probe, started)
+    record_skipped(store, run_id, skipped, started)
     store.write("load_events", run_id, _events(handled, "started", started), step="started")
 
     store.write("bronze", run_id, run.staged_ranked)
@@ -199,7 +223,7 @@ def load_files(
         "load_events", run_id, _events(staged_files, "staged", started, rows_staged=F.col("_n")), step="staged"
     )
 
-    batches = promote(run, bronze, people, history, batch_size, store.individuals())
+    batches = promote(run, bronze, people, history, batch_size, store.individuals(), store.last_silver_id())
     for k, (classified, keyed) in enumerate(batches, start=1):
         part = {"batch": str(k)}
         store.write("silver", run_id, _silver_with_lineage(keyed, spec), **part)
@@ -211,7 +235,7 @@ def load_files(
     ended = clock()
     store.write("load_events", run_id, _events(handled, "promoted", ended), step="promoted")
     store.write("load_events", run_id, _events(handled, "complete", ended), step="complete")
-    store.write("raw_archive", run_id, _archive_rows(run, handled))
+    archive(store, run_id, run, handled)
     store.close_run(run_id, "quarantine")
     return store.load_log().join(handled.select("load_id"), "load_id", "left_semi")
 
@@ -229,7 +253,7 @@ def not_staged_rejects(run: FeedRun) -> DataFrame:
     """
     spec = run.spec
     short = F.col("n_fields") < spec.n_fields
-    wide = line_ops.longest_field() > spec.staging_width
+    wide = line_ops.longest_field(spec) > spec.staging_width
     return run.split.where(short | wide).select(
         "load_id",
         "file_path",
@@ -303,7 +327,7 @@ def skipped_files(spark: SparkSession, root: str) -> DataFrame:
     """Record the landing files skipped for lack of a provider; return their events."""
     store = new_store(spark, root)
     run_id = store.open_run("audit")
-    record_skipped(store, run_id, FeedRun(store.base), utc_now())
+    record_skipped(store, run_id, newly_skipped(store, FeedRun(store.base)), utc_now())
     store.close_run(run_id, "audit")
     return _run_table(store, "skipped_files")
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from feedflow.functions.dates import utc_date
 from feedflow.operators.lines import longest_field
-from feedflow.operators.lookup import sized_broadcast
 from feedflow.plans.context import FeedRun
 from feedflow.plans.sql import with_outcomes
 from feedflow.sources.tables import read_tables
@@ -35,7 +34,7 @@ def run_summary(run: FeedRun) -> DataFrame:
     """One row of totals for the run (all zero when nothing is pending)."""
     spark = run.tables.spark
     staged = (F.col("n_fields") >= run.spec.n_fields) & (
-        longest_field() <= run.spec.staging_width
+        longest_field(run.spec) <= run.spec.staging_width
     )
     line_totals = run.split.agg(
         F.count(F.lit(1)).cast("long").alias("data_lines"),
@@ -234,12 +233,8 @@ def individual_history_extract(spark: SparkSession, root: str) -> DataFrame:
     """Every person's full vaccination history with vaccine and site names."""
     run = _run(spark, root)
     records = records_after_run(run)
-    vaccines = sized_broadcast(
-        run.tables.vaccines.select(F.col("vaccine_id").cast("int"), "vaccine_name", "manufacturer")
-    )
-    sites = sized_broadcast(
-        run.tables.sites.select(F.col("location_id").cast("short"), "location_name", "organization")
-    )
+    vaccines = run.tables.vaccines.select(F.col("vaccine_id").cast("int"), "vaccine_name", "manufacturer")
+    sites = run.tables.sites.select(F.col("location_id").cast("short"), "location_name", "organization")
     return (
         records.join(vaccines, "vaccine_id", "left")
         .join(sites, "location_id", "left")
@@ -260,7 +255,7 @@ def individual_history_extract(spark: SparkSession, root: str) -> DataFrame:
 def provider_shared_history(spark: SparkSession, root: str) -> DataFrame:
     """Records of each organization's patients that were given elsewhere."""
     tables = read_tables(spark, root)
-    sites = sized_broadcast(tables.sites.select("location_id", "organization"))
+    sites = tables.sites.select("location_id", "organization")
     records = tables.history.join(sites, "location_id", "left")
     patients = (
         records.where(F.col("organization").isNotNull())
@@ -285,12 +280,8 @@ def orphan_history_rows(spark: SparkSession, root: str) -> DataFrame:
     people = tables.individuals.select("individual_id", F.lit(True).alias("_p")).dropDuplicates(
         ["individual_id"]
     )
-    vaccines = sized_broadcast(
-        tables.vaccines.select(F.col("vaccine_id").cast("int"), F.lit(True).alias("_v"))
-    )
-    sites = sized_broadcast(
-        tables.sites.select(F.col("location_id").cast("short"), F.lit(True).alias("_s"))
-    )
+    vaccines = tables.vaccines.select(F.col("vaccine_id").cast("int"), F.lit(True).alias("_v"))
+    sites = tables.sites.select(F.col("location_id").cast("short"), F.lit(True).alias("_s"))
     problem = (
         F.when(F.col("_p").isNull(), F.lit("unknown_individual"))
         .when(F.col("_v").isNull(), F.lit("unknown_vaccine"))

@@ -21,15 +21,18 @@ from pyspark.sql import functions as F
 from feedflow.operators import keys, manifest, outcomes
 from feedflow.plans.context import LINE_KEEP, FeedRun, key_rows, new_people_rows, record_rows
 from feedflow.plans.loads import (
-    _archive_rows,
     _events,
     _pending,
     _rejects,
     _silver_with_lineage,
+    archive,
     new_store,
+    newly_skipped,
+    only_skipped,
+    record_skipped,
     utc_now,
 )
-from feedflow.sources.store import LOAD_LOG_COLUMNS, TableStore
+from feedflow.sources.store import TableStore
 from feedflow.spec import VACCINATION_FEED, FeedSpec
 
 ROW_LOCAL_FATAL = ("field_too_long", "bad_individual_id", "bad_date_of_birth", "bad_sex")
@@ -157,10 +160,12 @@ def strict_load(store: TableStore, spec: FeedSpec = VACCINATION_FEED, clock=utc_
         tables, spec, pending_override=_pending(store, probe, log), people=people, history=history, load_log=log
     )
     handled = run.pending_small
+    skipped = newly_skipped(store, probe)
     if handled.isEmpty():
-        return store.spark.createDataFrame([], log.schema).select(*LOAD_LOG_COLUMNS)
+        return only_skipped(store, skipped, clock())
     run_id = store.open_run("strict")
     started = clock()
+    record_skipped(store, run_id, skipped, started)
     store.write("load_events", run_id, _events(handled, "started", started), step="started")
     store.write("bronze", run_id, run.staged_ranked)
     bronze = store.spark.read.parquet(store.path("bronze", run_id))
@@ -173,7 +178,7 @@ def strict_load(store: TableStore, spec: FeedSpec = VACCINATION_FEED, clock=utc_
     rows, ok = strict_outcomes(run, people, history)
     loaded = rows.join(ok, "load_id", "left_semi")
     keyed = key_rows(
-        loaded.where(F.col("outcome") == "accepted"), manifest.max_id(people, "individual_id")
+        loaded.where(F.col("outcome") == "accepted"), manifest.max_id(people, "individual_id"), store.last_silver_id()
     )
     store.write("silver", run_id, _silver_with_lineage(keyed, spec), batch="1")
     store.write("individuals", run_id, new_people_rows(keyed, spec), batch="1")
@@ -196,7 +201,7 @@ def strict_load(store: TableStore, spec: FeedSpec = VACCINATION_FEED, clock=utc_
     )
     store.write("load_events", run_id, _events(good, "promoted", ended), step="promoted")
     store.write("load_events", run_id, _events(good, "complete", ended), step="complete")
-    store.write("raw_archive", run_id, _archive_rows(run, handled))
+    archive(store, run_id, run, handled)
     store.close_run(run_id, "strict")
     return store.load_log().join(handled.select("load_id"), "load_id", "left_semi")
 

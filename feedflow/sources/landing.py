@@ -1,27 +1,27 @@
 """Read a landing folder of provider text files into the manifest and line tables.
 
-``read_landing`` returns the same two tables the rest of the library reads
+``list_folder`` and ``read_lines`` return the same two tables the rest of the library reads
 (``feed_files``: file_path, file_size, modified_at; ``feed_lines``: file_path,
 line_no, raw_line), so a load can run straight from the files providers drop.
 
-* The manifest comes from the ``binaryFile`` source with only path, length
-  and modification time selected, so file contents are never read for it.
-  That source skips zero-byte files; those are found from the text source's
-  file list and described with a file-system status call each.
-* Lines come from the ``text`` source, which handles LF, CRLF and lone CR.
+* The manifest comes from one listing of the folder; no file is opened for it.
+* Lines come from the ``text`` source, which handles LF, CRLF and lone CR. Only the
+  files asked for are read.
   Line numbers are physical: inside one file split (``_metadata``'s block
   start) rows keep their read order, so ``monotonically_increasing_id`` minus
   the split's first id numbers them; each split is offset by the line counts
   of the file's earlier splits (a small table, one row per split).
-* ``_metadata.file_path`` is URL-encoded while ``binaryFile`` paths are not;
-  both are brought to the decoded form, with a local ``file:`` scheme removed.
+* ``_metadata.file_path`` is URL-encoded while listed paths are not; both are
+  brought to the decoded form, with a local ``file:`` scheme removed.
 
-A file whose name starts with ``_`` or ``.`` is hidden from Spark's file
-sources and so never appears in the manifest.
+Spark's sources pass over files whose names start with ``_`` or ``.``. The listing has
+them, so a load can record that it skipped them.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,35 +34,26 @@ def _decoded(uri: Column) -> Column:
     return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
 
 
-def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """file_path, file_size, modified_at for every file directly under ``folder``."""
-    listed = spark.read.format("binaryFile").load(folder).select(
-        _plain_path(F.col("path")).alias("file_path"),
-        F.col("length").alias("file_size"),
-        F.col("modificationTime").alias("modified_at"),
-    )
-    every = spark.read.text(folder).inputFiles()
-    seen = {r.file_path for r in listed.select("file_path").collect()}
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    empty = []
-    for uri in every:
-        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
-        status = path.getFileSystem(conf).getFileStatus(path)
-        plain = str(path.toUri().getPath()) if str(path.toUri().getScheme()) == "file" else str(path)
-        if plain not in seen and status.getLen() == 0:
-            empty.append((plain, 0, status.getModificationTime()))
-    if not empty:
-        return listed
-    extra = spark.createDataFrame(empty, "file_path string, file_size long, mtime long").select(
-        "file_path", "file_size", F.timestamp_millis("mtime").alias("modified_at")
+def is_hidden(path_col: str) -> Column:
+    """Whether Spark's sources pass over the file because of its name."""
+    return F.rlike(F.col(path_col), F.lit(r"(^|/)[_.][^/]*$"))
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """file_path, file_size, modified_at for every file directly under ``folder``, hidden ones too."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    files = [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in listed if f.isFile()]
+    return spark.createDataFrame(files, "path string, file_size long, mtime long").select(
+        _plain_path(F.col("path")).alias("file_path"), "file_size", F.timestamp_millis("mtime").alias("modified_at")
     )
-    return listed.unionByName(extra)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """file_path, line_no (1-based, physical), raw_line for every line under ``folder``."""
-    raw = spark.read.text(folder).select(
+def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """file_path, line_no (1-based, physical), raw_line for every line of the files, or of the folders, in ``paths``."""
+    if not paths:
+        return spark.createDataFrame([], "file_path string, line_no long, raw_line string")
+    raw = spark.read.text([re.sub(r"([\\*?\[\]{}])", r"\\\1", p) for p in paths]).select(
         _plain_path(_decoded(F.col("_metadata.file_path"))).alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
@@ -80,8 +71,3 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("_mid") - F.col("_first") + F.col("_off") + 1).alias("line_no"),
         "raw_line",
     )
-
-
-def read_landing(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The manifest and the lines of a landing folder."""
-    return read_manifest(spark, folder), read_lines(spark, folder)

@@ -3,15 +3,15 @@
 Layout under one root folder (shared by all executors)::
 
     <table>/run_id=<N>/...          bronze, silver, individuals, records,
-                                    rejects, raw_archive
+                                    rejects, raw_archive, archived_files
     load_events/run_id=<N>/step=<s>/  audit events, one folder per step
     runs/run_id=<N>/state=<s>/      'open' when a run starts, 'closed' at its end
 
-A run writes each of its tables into its own ``run_id=N`` folder with
-overwrite, and its closing marker last. Readers and id bases only see closed
-runs, so a run that stopped half-way is invisible; retrying it reuses the
-open run id and replaces its folders, which makes a retry equal to a run that
-never stopped. The base tables (the people, records and load log known before
+A run writes each of its tables into its own ``run_id=N`` folder, and its
+closing marker last. Readers and id bases only see closed runs, so a run that
+stopped half-way stays invisible. Its retry is a run of its own with new
+folders, which makes it equal to a run that never stopped, whatever batch size
+or policy either of them had. The base tables (the people, records and load log known before
 the first run) are read in place and never copied or modified.
 """
 
@@ -104,14 +104,9 @@ class TableStore:
         return runs.where(F.col("state") == "closed").select(F.col("run_id").cast("int")).distinct()
 
     def open_run(self, policy: str) -> int:
-        """The run id to write: a stopped run is resumed, otherwise the next id."""
+        """A run id that no run has had, stopped ones included."""
         runs = self._runs()
-        if runs is None:
-            run_id = 1
-        else:
-            per_run = runs.groupBy("run_id").agg(F.max((F.col("state") == "closed").cast("int")).alias("c"))
-            stopped = per_run.where(F.col("c") == 0).agg(F.min("run_id")).first()[0]
-            run_id = int(stopped) if stopped is not None else int(per_run.agg(F.max("run_id")).first()[0]) + 1
+        run_id = 1 if runs is None else int(runs.agg(F.max("run_id")).first()[0]) + 1
         self._mark(run_id, "open", policy)
         return run_id
 
@@ -133,7 +128,7 @@ class TableStore:
         df = self._read(table)
         if df is None:
             return None
-        return df.join(F.broadcast(self.closed_run_ids()), "run_id", "left_semi")
+        return df.join(self.closed_run_ids(), "run_id", "left_semi")
 
     def events(self) -> DataFrame:
         ev = self.table("load_events")
@@ -164,10 +159,15 @@ class TableStore:
 
     def archived_versions(self) -> DataFrame:
         """File versions (path, size, modification time) already archived."""
-        arch = self.table("raw_archive")
-        if arch is None:
+        archived = self.table("archived_files")
+        if archived is None:
             return self.spark.createDataFrame([], "file_path string, file_size long, modified_at timestamp")
-        return arch.select("file_path", "file_size", "modified_at").distinct()
+        return archived.select("file_path", "file_size", "modified_at")
+
+    def last_silver_id(self) -> int:
+        """The largest silver id of all closed runs, 0 before the first."""
+        silver = self.table("silver")
+        return 0 if silver is None else int(silver.agg(F.max("silver_id")).first()[0] or 0)
 
 
 def load_log_from_events(events: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedflow.sources.landing import is_hidden, list_folder, read_lines
+
 TABLE_NAMES = (
     "feed_files",
     "feed_lines",
@@ -60,6 +62,15 @@ class FeedTables:
     def lines(self) -> DataFrame:
         return self.read("feed_lines")
 
+    def lines_in(self, files: DataFrame) -> DataFrame:
+        """Lines that include all those of ``files``; sources that can read single files read no others."""
+        return self.lines
+
+    @property
+    def hidden_files(self) -> DataFrame | None:
+        """Files that lie in the landing folder but that Spark can't read, if the source has any."""
+        return None
+
     @cached_property
     def vaccines(self) -> DataFrame:
         return self.read("vaccines")
@@ -89,9 +100,29 @@ def read_tables(spark: SparkSession, root: str) -> FeedTables:
     return FeedTables(spark, root)
 
 
-def with_landing(spark: SparkSession, root: str, landing_folder: str) -> FeedTables:
-    """Tables under ``root`` with the manifest and lines read from a landing folder of files."""
-    from feedflow.sources.landing import read_landing
+class LandingTables(FeedTables):
+    """Tables under ``root`` with the manifest and lines of a landing folder of text files."""
+
+    def __init__(self, spark: SparkSession, root: str, landing_folder: str):
+        super().__init__(spark, root)
+        self.listed = list_folder(spark, landing_folder)
+
+    @cached_property
+    def files(self) -> DataFrame:
+        return self.listed.where(~is_hidden("file_path"))
 
-    files, lines = read_landing(spark, landing_folder)
-    return FeedTables(spark, root, files=files, lines=lines)
+    @property
+    def hidden_files(self) -> DataFrame:
+        return self.listed.where(is_hidden("file_path"))
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self.lines_in(self.files)
+
+    def lines_in(self, files: DataFrame) -> DataFrame:
+        """The lines of ``files``; no other file is opened. The list of paths comes to the caller."""
+        return read_lines(self.spark, [r.file_path for r in files.where("file_size > 0").select("file_path").collect()])
+
+
+def with_landing(spark: SparkSession, root: str, landing_folder: str) -> FeedTables:
+    return LandingTables(spark, root, landing_folder)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from feedflow.plans import loads
 from feedflow.plans.context import FeedRun
 from feedflow.plans.dryrun import line_outcomes
-from feedflow.sources.landing import read_lines, read_manifest
+from feedflow.sources.landing import read_lines
 from feedflow.sources.store import TableStore, fresh_root
-from feedflow.sources.tables import FeedTables
+from feedflow.sources.tables import LandingTables
 
 # A made-up provider file for the test: spaces are significant and line 14 is empty.
 EXAMPLE = """id|first|mi|last|dob|sex|a1|a2|city|state|zip|vaccine|date|location|dose
@@ -82,8 +82,10 @@ def landing(spark):
         fh.write("h\n")
     with open(os.path.join(drop, "vax_Z B+C_1.CSV"), "w", newline="") as fh:
         fh.write("h\r\n" + "\r\n".join(EXAMPLE.splitlines()[2:4]) + "\r\n")
-    files, lines = read_manifest(spark, drop), read_lines(spark, drop)
-    return FeedTables(spark, base, files=files, lines=lines), drop
+    for hidden in ("_vax_MGH_3.csv", ".vax_MGH_4.csv"):
+        with open(os.path.join(drop, hidden), "w") as fh:
+            fh.write(EXAMPLE)
+    return LandingTables(spark, base, drop), drop
 
 
 def test_manifest_and_providers(spark, landing):
@@ -137,7 +139,7 @@ def test_line_numbers_across_splits(spark):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     try:
-        lines = read_lines(spark, work)
+        lines = read_lines(spark, [work])
         assert lines.count() == 20000
         bad = lines.where(~((F.col("raw_line") == "") | F.col("raw_line").startswith(F.concat(F.lit("line "), F.col("line_no").cast("string"), F.lit(" ")))))
         assert bad.count() == 0
@@ -173,3 +175,32 @@ def test_load_directory_daily_reruns(spark, landing):
     later = loads.load_directory(spark, drop, tables.root, store_root).collect()
     assert [os.path.basename(r.file_path) for r in later] == ["vax_NEW_20230403.csv"]
     assert later[0].rows_staged == 1 and later[0].last_step == "complete"
+
+
+@pytest.mark.parametrize("policy", ["quarantine", "strict"])
+def test_every_file_is_loaded_or_skipped_with_a_reason(spark, landing, policy):
+    tables, _ = landing
+    drop, store_root = tempfile.mkdtemp(prefix="feedflow-test-"), fresh_root(spark)
+    written = {"_vax_MGH_3.csv": "hidden_name", ".vax_MGH_4.csv": "hidden_name"}
+    for name in written:
+        with open(os.path.join(drop, name), "w") as fh:
+            fh.write("h\n")
+    # Nothing can be loaded yet; the files are recorded all the same, and once only.
+    for _ in range(2):
+        assert loads.load_directory(spark, drop, tables.root, store_root, policy=policy).count() == 0
+    with open(os.path.join(drop, "vax_A[1]_1.csv"), "w") as fh:
+        fh.write("h\n")
+    assert loads.load_directory(spark, drop, tables.root, store_root, policy=policy).count() == 1
+    skipped = TableStore(spark, store_root, tables).table("skipped_files")
+    assert sorted((os.path.basename(r.file_path), r.skip_reason) for r in skipped.collect()) == sorted(written.items())
+
+
+def test_second_day_reads_new_files_only(spark, landing):
+    tables, _ = landing
+    drop = tempfile.mkdtemp(prefix="feedflow-test-")
+    for day in (1, 2):
+        with open(os.path.join(drop, f"vax_MGH_{day}.csv"), "w") as fh:
+            fh.write(EXAMPLE)
+    day_two = LandingTables(spark, tables.root, drop)
+    read = day_two.lines_in(day_two.files.where(F.col("file_path").endswith("_2.csv"))).inputFiles()
+    assert [os.path.basename(f) for f in read] == ["vax_MGH_2.csv"]

@@ -73,6 +73,41 @@ def test_retry_after_crash_equals_clean_run(spark):
         assert _rows(a) == _rows(b), table
 
 
+@pytest.mark.parametrize("batch_size,policy", [(300, "quarantine"), (None, "strict")])
+def test_stopped_run_leaves_no_trace_in_the_retry(spark, monkeypatch, batch_size, policy):
+    root = data_dir(SMALL)
+    stopped, clean = (TableStore(spark, fresh_root(spark), read_tables(spark, root)) for _ in range(2))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(stopped, "close_run", stop)
+        with pytest.raises(KeyboardInterrupt):
+            loads.load_files(stopped, batch_size=batch_size) if policy == "quarantine" else strict.strict_load(stopped)
+    loads.load_files(stopped)
+    loads.load_files(clean)
+    for table in ("records", "individuals", "silver", "rejects", "bronze", "archived_files"):
+        a, b = (s.table(table).drop("run_id", "batch") for s in (stopped, clean))
+        assert _rows(a) == _rows(b), table
+    assert stopped.load_log().where("is_error").count() == clean.load_log().where("is_error").count()
+
+
+def test_silver_ids_go_on_and_archived_versions_stay_single(spark):
+    root = data_dir(SMALL)
+    store = TableStore(spark, fresh_root(spark), read_tables(spark, root))
+    files = FeedRun(store.base).pending.orderBy("file_path")
+    first, second = files.limit(3), files.orderBy(F.desc("file_path")).limit(3)
+    loads.load_files(store, files=first)
+    loads.load_files(store, files=second)
+    strict.strict_load(store)
+    lines = store.table("raw_archive").count()
+    loads.load_files(store, files=first)
+    assert store.table("raw_archive").count() == lines
+    ids = sorted(r.silver_id for r in store.table("silver").collect())
+    assert ids == list(range(1, len(ids) + 1))
+
+
 def test_batch_size_does_not_change_results(spark):
     root = data_dir(SMALL)
     one = TableStore(spark, fresh_root(spark), read_tables(spark, root))
