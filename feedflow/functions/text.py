@@ -37,9 +37,9 @@ def pad_right(col: Column, width: int) -> Column:
     return F.when(F.length(col) < width, F.rpad(col, width, SPACE)).otherwise(col)
 
 
-def match_key(col: Column) -> Column:
-    """Key used to match names against a lookup: lower-cased, trailing spaces removed."""
-    return F.lower(rtrim_spaces(col))
+def match_key(col: Column, match_case: bool = False) -> Column:
+    """Key used to match names against a lookup: trailing spaces removed, lower-cased unless case matters."""
+    return rtrim_spaces(col) if match_case else F.lower(rtrim_spaces(col))
 
 
 def whitelist_code(col: Column, allowed: tuple[str, ...]) -> Column:

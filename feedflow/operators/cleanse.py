@@ -52,12 +52,6 @@ def missing_reason(spec: FeedSpec) -> Column:
     )
 
 
-def cleanse(raw: DataFrame, spec: FeedSpec, keep: tuple[str, ...]) -> DataFrame:
-    """Replace raw fields by cleansed values; ``keep`` names columns passed through."""
-    cols = cleansed_columns(spec)
-    return raw.select(*keep, *[expr.alias(name) for name, expr in cols.items()])
-
-
 def padded_state(spec: FeedSpec) -> Column:
     """The state code as stored in gold: right-padded to its fixed width."""
     return pad_right(F.col(spec.state_field), spec.state_width)

@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 
 from feedflow.functions.text import match_key
 
-def lookup_index(dim: DataFrame, name_col: str, id_col: str, id_type: str) -> DataFrame:
+def lookup_index(dim: DataFrame, name_col: str, id_col: str, id_type: str, match_case: bool = False) -> DataFrame:
     """One row per match key: ``_key`` and ``_ids`` (sorted distinct ids)."""
     return (
         dim.where(F.col(name_col).isNotNull())
-        .groupBy(match_key(F.col(name_col)).alias("_key"))
+        .groupBy(match_key(F.col(name_col), match_case).alias("_key"))
         .agg(F.array_sort(F.collect_set(F.col(id_col).cast(id_type))).alias("_ids"))
     )
 
 
-def attach_ids(df: DataFrame, name_col: str, index: DataFrame, out_col: str) -> DataFrame:
+def attach_ids(df: DataFrame, name_col: str, index: DataFrame, out_col: str, match_case: bool = False) -> DataFrame:
     """Add ``out_col``: the array of matching ids, NULL when the name matches nothing."""
-    keyed = df.withColumn("_lookup_key", match_key(F.col(name_col)))
+    keyed = df.withColumn("_lookup_key", match_key(F.col(name_col), match_case))
     idx = index.withColumnRenamed("_key", "_lookup_key").withColumnRenamed("_ids", out_col)
     return keyed.join(idx, "_lookup_key", "left").drop("_lookup_key")
 

@@ -51,10 +51,10 @@ def typed_lines(flagged: DataFrame, spec: FeedSpec, keep: tuple[str, ...]) -> Da
     ).withColumn("_missing", missing_reason(spec))
 
 
-def expand_matches(typed: DataFrame, vaccine_index: DataFrame, site_index: DataFrame) -> DataFrame:
+def expand_matches(typed: DataFrame, vaccine_index: DataFrame, site_index: DataFrame, match_case: bool = False) -> DataFrame:
     """Fan each staged line out to its matched (vaccine, site) pairs."""
-    with_v = attach_ids(typed, "vaccine_name", vaccine_index, "_vaccine_ids")
-    with_vs = attach_ids(with_v, "location_name", site_index, "_site_ids")
+    with_v = attach_ids(typed, "vaccine_name", vaccine_index, "_vaccine_ids", match_case)
+    with_vs = attach_ids(with_v, "location_name", site_index, "_site_ids", match_case)
     staged = ~F.col("_short") & ~F.col("_too_long")
     both = staged & F.col("_vaccine_ids").isNotNull() & F.col("_site_ids").isNotNull()
     no_id = F.array(F.lit(None))
@@ -96,26 +96,25 @@ def check_known_people(rows: DataFrame, people: DataFrame) -> DataFrame:
     return rows.withColumn("_salt", _salt()).join(ids, ["individual_id", "_salt"], "left").drop("_salt")
 
 
-def check_duplicates(rows: DataFrame, history: DataFrame, candidate: Column) -> DataFrame:
-    """Add ``dup_conflict`` for candidate rows whose (person, vaccine) is taken.
+def check_duplicates(rows: DataFrame, history: DataFrame, candidate: Column, key: tuple[str, ...]) -> DataFrame:
+    """Add ``dup_conflict`` for candidate rows whose record key is taken.
 
-    A pair is taken when it is in history ('history'), or when an earlier
+    A key is taken when it is in history ('history'), or when an earlier
     candidate in (file_path, line_no, vaccine_id, location_id) order holds it
     ('batch'); the column is NULL for rows that are not duplicates.
     """
     flagged = rows.withColumn("_candidate", F.coalesce(candidate, F.lit(False)))
     cand_pairs = flagged.where("_candidate").select(
-        "individual_id", "vaccine_id", order_struct().alias("_order"), F.lit(False).alias("_hist")
+        *key, order_struct().alias("_order"), F.lit(False).alias("_hist")
     )
-    hist_pairs = history.select(
-        "individual_id",
-        F.col("vaccine_id").cast("int"),
+    hist_pairs = history.withColumn("vaccine_id", F.col("vaccine_id").cast("int")).select(
+        *key,
         F.lit(None).cast(cand_pairs.schema["_order"].dataType).alias("_order"),
         F.lit(True).alias("_hist"),
     )
     per_pair = (
         cand_pairs.unionByName(hist_pairs)
-        .groupBy("individual_id", "vaccine_id")
+        .groupBy(*key)
         .agg(F.min("_order").alias("_first"), F.max("_hist").alias("_in_hist"))
         .withColumn("_salt", F.lit(0).cast("long"))
     )
@@ -123,7 +122,7 @@ def check_duplicates(rows: DataFrame, history: DataFrame, candidate: Column) ->
         F.xxhash64("file_path", "line_no", "vaccine_id", "location_id")
     )
     joined = flagged.withColumn("_salt", salt).join(
-        per_pair, ["individual_id", "vaccine_id", "_salt"], "left"
+        per_pair, [*key, "_salt"], "left"
     )
     conflict = (
         F.when(F.col("_candidate") & F.col("_in_hist"), F.lit("history"))
@@ -148,7 +147,7 @@ def pre_classify(
     """
     flagged = staging_flags(split, spec)
     typed = typed_lines(flagged, spec, keep)
-    expanded = expand_matches(typed, vaccine_index, site_index).withColumn(
+    expanded = expand_matches(typed, vaccine_index, site_index, spec.match_case).withColumn(
         "_pre", row_checks(spec)
     )
     ensure_checkpoint_dir(split.sparkSession)
@@ -179,7 +178,7 @@ def classify(
         "_pre", F.when(unknown, F.lit("unknown_individual")).otherwise(F.col("_pre"))
     )
     candidate = F.col("_pre").isNull() & valid_id
-    checked = check_duplicates(known, history, candidate)
+    checked = check_duplicates(known, history, candidate, spec.record_key)
     outcome = F.coalesce(
         F.col("_pre"),
         F.when(F.col("dup_conflict").isNotNull(), F.lit("duplicate_record")),

@@ -2,27 +2,22 @@
 
 Fuzzy matching never compares all pairs inside a block. Two people are
 candidates when they share birth date and sex and their first and last names
-are within a total Levenshtein distance of 2. Any two strings within edit
-distance k become equal after deleting at most k characters from each, so
-every person emits keys (birth date, sex, first name with i deletions, last
-name with j deletions) for i + j <= 2, and candidate pairs are found by an
-equi-join on those keys, then verified with the exact distance. Work grows
-with the number of people times the (small) number of deletion variants, not
-with the square of a block's size. The variants are generated by a small
-Arrow-batched helper per name; joins, de-duplication and verification run in
-Spark.
+are within a total Levenshtein distance of 2. Cut one full name into three
+segments: two edits leave one of them untouched, and in the other name it
+stands at most two places away. So each person gives three keys for its own
+segments and twelve for the places where a shorter or equally long name's
+segments could be. An equi-join on these keys finds the pairs, and the exact
+distance then decides. Everything is built-in functions.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedflow.functions.text import trim_spaces
-from feedflow.session import ensure_checkpoint_dir, ship_package
+from feedflow.operators.components import components
+from feedflow.session import ensure_checkpoint_dir
 
 MAX_NAME_DISTANCE = 2
 
@@ -86,45 +81,41 @@ def decrypt_people(encrypted: DataFrame, key: Column) -> DataFrame:
     )
 
 
-def _deletion_variants(text: str, k: int) -> set[str]:
-    """Strings obtained from ``text`` by deleting exactly ``k`` characters (k <= 2)."""
-    level = {text}
-    for _ in range(k):
-        level = {v[:i] + v[i + 1 :] for v in level for i in range(len(v))} if level else set()
-    return level
+def _segments(length: Column) -> list[tuple[Column, Column]]:
+    """Start (from 0) and length of the three segments of a name of ``length`` characters."""
+    part = F.floor(length / 3).cast("int")
+    return [(F.lit(0), part), (part, part), (2 * part, length - 2 * part)]
 
 
-def _key_hash(first: str, last: str) -> int:
-    value = xxhash.xxh64_intdigest(first + "\x00" + last)
-    return value - (1 << 64) if value >= (1 << 63) else value
+def _key(length: Column, number: int, name: Column, start: Column, size: Column) -> Column:
+    """A hashed key; equal hashes of different segments only add a pair for the exact check."""
+    return F.when(start >= 0, F.xxhash64(length, F.lit(number), F.substring(name, start + 1, size)))
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def _blocking_keys(first: pd.Series, last: pd.Series) -> pd.Series:
-    """Hashed (first variant, last variant) keys with i + j <= MAX_NAME_DISTANCE deletions.
+def own_keys(name: Column) -> Column:
+    """Keys of the three segments of a name."""
+    n = F.length(name)
+    return F.array(*(_key(n, k, name, start, size) for k, (start, size) in enumerate(_segments(n))))
 
-    A hash collision only adds a candidate, which the exact distance check
-    then discards, so hashing keeps the join key small without losing pairs.
-    """
 
-    def keys(f: str, ll: str) -> list[int]:
-        firsts = [_deletion_variants(f, i) for i in range(MAX_NAME_DISTANCE + 1)]
-        lasts = [_deletion_variants(ll, j) for j in range(MAX_NAME_DISTANCE + 1)]
-        out = {
-            _key_hash(a, b)
-            for i in range(MAX_NAME_DISTANCE + 1)
-            for j in range(MAX_NAME_DISTANCE + 1 - i)
-            for a in firsts[i]
-            for b in lasts[j]
-        }
-        return sorted(out)
+def sought_keys(name: Column) -> Column:
+    """Keys under which names up to two characters shorter, and two edits away, have a segment.
 
-    return pd.Series([keys(f, ll) for f, ll in zip(first, last)])
+    If the second segment moved by more than one place, or the third by other than the difference in
+    length, then an earlier or later segment is untouched and finds the pair.
+    """
+    keys = []
+    for shorter in range(MAX_NAME_DISTANCE + 1):
+        n = F.length(name) - shorter
+        first, second, third = _segments(n)
+        keys.append(_key(n, 0, name, *first))
+        keys += [_key(n, 1, name, second[0] + move, second[1]) for move in range(max(-1, shorter - 1), min(1, shorter + 1) + 1)]
+        keys.append(_key(n, 2, name, third[0] + shorter, third[1]))
+    return F.array_distinct(F.filter(F.array(*keys), lambda k: k.isNotNull()))
 
 
 def candidate_pairs(people: DataFrame) -> DataFrame:
     """Pairs (a < b) with equal birth date and sex and name distance <= 2."""
-    ship_package(people.sparkSession)
     base = people.select(
         "individual_id",
         "date_of_birth",
@@ -135,23 +126,17 @@ def candidate_pairs(people: DataFrame) -> DataFrame:
         "address_city",
         "address_zip",
     ).where(F.col("date_of_birth").isNotNull() & F.col("_first").isNotNull() & F.col("_last").isNotNull())
-    keys = base.select(
-        "individual_id",
-        "date_of_birth",
-        "_sex",
-        F.explode(_blocking_keys(F.col("_first"), F.col("_last"))).alias("_k"),
-    )
-    a = keys.select(F.col("individual_id").alias("individual_id_a"), "date_of_birth", "_sex", "_k")
-    b = keys.select(F.col("individual_id").alias("individual_id_b"), "date_of_birth", "_sex", "_k")
+    name = F.concat("_first", F.lit("\n"), "_last")
+    own = base.select(F.col("individual_id").alias("_own"), "date_of_birth", "_sex", F.explode(own_keys(name)).alias("_k"))
+    sought = base.select(F.col("individual_id").alias("_other"), "date_of_birth", "_sex", F.explode(sought_keys(name)).alias("_k"))
     pairs = (
-        a.join(b, ["date_of_birth", "_sex", "_k"])
-        .where(F.col("individual_id_a") < F.col("individual_id_b"))
-        .select("individual_id_a", "individual_id_b")
+        own.join(sought, ["date_of_birth", "_sex", "_k"])
+        .where("_own <> _other")
+        .select(F.least("_own", "_other").alias("individual_id_a"), F.greatest("_own", "_other").alias("individual_id_b"))
         .distinct()
     )
     pa = base.select(*[F.col(c).alias(f"{c}_a") for c in base.columns])
     pb = base.select(*[F.col(c).alias(f"{c}_b") for c in base.columns])
-    distance = F.levenshtein("_first_a", "_first_b") + F.levenshtein("_last_a", "_last_b")
 
     def same(c: str) -> Column:
         return F.col(f"{c}_a").isNotNull() & F.col(f"{c}_b").isNotNull() & (F.col(f"{c}_a") == F.col(f"{c}_b"))
@@ -159,7 +144,7 @@ def candidate_pairs(people: DataFrame) -> DataFrame:
     return (
         pairs.join(pa, "individual_id_a")
         .join(pb, "individual_id_b")
-        .withColumn("name_distance", distance.cast("int"))
+        .withColumn("name_distance", name_distance("a", "b"))
         .where(F.col("name_distance") <= MAX_NAME_DISTANCE)
         .select(
             "individual_id_a",
@@ -208,37 +193,38 @@ def match_links(candidates: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(
-    spark: SparkSession, nodes: DataFrame, links: DataFrame, checkpoint_every: int = 5
-) -> DataFrame:
-    """Label every node with the smallest id of its component (min-label propagation).
+def name_distance(a: str, b: str) -> Column:
+    """Edits between the first names plus those between the last names of ``_first`` and ``_last``."""
+    return (F.levenshtein(f"_first_{a}", f"_first_{b}") + F.levenshtein(f"_last_{a}", f"_last_{b}")).cast("int")
 
-    Each round moves labels one hop along links with a join and a min
-    aggregate; rounds repeat until no label changes. Lineage is cut with a
-    reliable checkpoint every few rounds, so a lost executor recomputes at
-    most those rounds.
-    """
-    edges = links.select(F.col("individual_id_a").alias("src"), F.col("individual_id_b").alias("dst"))
-    edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+
+def address_pairs(people: DataFrame) -> DataFrame:
+    """Pairs (a < b) with one address and birth year but different birth dates."""
+
+    def same_text(col: str) -> Column:
+        text = _norm(col)
+        return F.when(text != "", text)
+
+    base = people.select(
+        "individual_id",
+        "date_of_birth",
+        F.coalesce(_norm("first_name"), F.lit("")).alias("_first"),
+        F.coalesce(_norm("last_name"), F.lit("")).alias("_last"),
+        F.year("date_of_birth").alias("_year"),
+        *(same_text(c).alias(f"_{c}") for c in ("address_line1", "address_city", "address_zip")),
+    ).dropna()
+    shared = ["_year", "_address_line1", "_address_city", "_address_zip"]
+    a, b = (base.select(*shared, *(F.col(c).alias(f"{c}_{tag}") for c in ("individual_id", "date_of_birth", "_first", "_last"))) for tag in "ab")
+    return (
+        a.join(b, shared)
+        .where("individual_id_a < individual_id_b AND date_of_birth_a <> date_of_birth_b")
+        .select("individual_id_a", "individual_id_b", "date_of_birth_a", "date_of_birth_b", name_distance("a", "b").alias("name_distance"))
+    )
+
+
+def connected_components(spark: SparkSession, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Label every node with the smallest id of its component; only linked nodes take part in the search."""
     ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = nodes.select(F.col("individual_id").alias("node"), F.col("individual_id").alias("label"))
-    rounds = 0
-    while True:
-        rounds += 1
-        moved = (
-            edges.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("_in"))
-        )
-        updated = (
-            labels.join(moved, "node", "left")
-            .select("node", F.least("label", F.coalesce("_in", "label")).alias("label"), "label")
-            .toDF("node", "label", "_old")
-        )
-        updated = updated.checkpoint() if rounds % checkpoint_every == 0 else updated.cache()
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels.unpersist()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels
+    found = components(links.select(F.col("individual_id_a").alias("a"), F.col("individual_id_b").alias("b")))
+    ids = nodes.select(F.col("individual_id").alias("node"))
+    return ids.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))

@@ -128,11 +128,11 @@ class FeedRun:
     # ---- lookups --------------------------------------------------------
     @cached_property
     def vaccine_index(self) -> DataFrame:
-        return lookup.lookup_index(self.tables.vaccines, "vaccine_name", "vaccine_id", "int")
+        return lookup.lookup_index(self.tables.vaccines, "vaccine_name", "vaccine_id", "int", self.spec.match_case)
 
     @cached_property
     def site_index(self) -> DataFrame:
-        return lookup.lookup_index(self.tables.sites, "location_name", "location_id", "short")
+        return lookup.lookup_index(self.tables.sites, "location_name", "location_id", "short", self.spec.match_case)
 
     # ---- outcomes -------------------------------------------------------
     @cached_property

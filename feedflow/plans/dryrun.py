@@ -126,11 +126,6 @@ CHECK_UNIQUE_RECORD_SQL = with_outcomes(
 FROM outcomes o WHERE outcome = 'duplicate_record'"""
 )
 
-QUARANTINE_REJECT_REASONS_SQL = with_outcomes(
-    """SELECT file_path, line_no, vaccine_id, location_id, outcome AS reason, raw_line
-FROM outcomes WHERE outcome <> 'accepted'"""
-)
-
 LATEST_KNOWN_ADDRESS_SQL = with_outcomes(
     """, latest AS (
     SELECT individual_id,

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -241,8 +242,13 @@ def load_files(
 
 
 def _silver_with_lineage(keyed: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Silver rows plus the load id they came from (silver keeps its lineage)."""
-    return silver_rows(keyed, spec, extra=("load_id",))
+    """Silver rows plus the load they came from and the person whose gold record they made."""
+    person = F.coalesce("individual_id", "new_individual_id")
+    return silver_rows(keyed.withColumn("record_individual_id", person), spec, extra=LINEAGE)
+
+
+#: What silver keeps besides its own columns.
+LINEAGE = ("load_id", "provider", "record_individual_id")
 
 
 def not_staged_rejects(run: FeedRun) -> DataFrame:
@@ -389,7 +395,43 @@ def archive_raw_lines(spark: SparkSession, root: str) -> DataFrame:
 def promote_staged_rows(spark: SparkSession, root: str, batch_size: int | None = None) -> DataFrame:
     """Silver rows of today's load (optionally promoted in row-number batches)."""
     store = store_after_daily_load(spark, root, batch_size=batch_size)
-    return _run_table(store, "silver").drop("load_id")
+    return _run_table(store, "silver").drop(*LINEAGE)
+
+
+def silver_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """For every silver row of today's load, the load, file and raw line it came from."""
+    store = store_after_daily_load(spark, root)
+    lines = _run_table(store, "bronze").select("file_path", "line_no", "raw_line")
+    return _run_table(store, "silver").join(lines, ["file_path", "line_no"]).select(
+        "silver_id",
+        F.col("record_individual_id").alias("individual_id"),
+        "vaccine_id",
+        "load_id",
+        "provider",
+        "file_path",
+        "line_no",
+        "raw_line",
+    )
+
+
+def pending_bronze_rows(spark: SparkSession, root: str, last_promoted: int | None = None) -> DataFrame:
+    """Staged rows that still wait after a promotion that stopped behind row ``last_promoted`` (default: half-way)."""
+    bronze = stage_bronze(spark, root)
+    if last_promoted is None:
+        last_promoted = bronze.count() // 2
+    return bronze.where(F.col("row_number") > last_promoted).select("row_number", "load_id", "file_path", "line_no")
+
+
+def feed_load_keeping_all_doses(
+    spark: SparkSession,
+    root: str,
+    record_key: tuple[str, ...] = ("individual_id", "vaccine_id", "vaccination_date"),
+    match_case: bool = False,
+) -> DataFrame:
+    """Records of today's load when a record is a person's vaccine on a date, so that later doses are kept."""
+    store = new_store(spark, root)
+    load_files(store, spec=replace(VACCINATION_FEED, record_key=record_key, match_case=match_case))
+    return _run_table(store, "records")
 
 
 def seed_lookup_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -211,6 +211,22 @@ def strict_feed_load(spark: SparkSession, root: str) -> DataFrame:
     return strict_load(new_store(spark, root))
 
 
+def load_events_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """The audit events of a strict load: one row per file and step, skipped feed files included."""
+    store = new_store(spark, root)
+    strict_load(store)
+    columns = ["file_path", "step", "load_id", "provider", "event_at", "rows_staged", "message"]
+    steps = store.events().withColumn("event_at", F.col("at")).withColumn("rows_staged", F.when(F.col("step") == "staged", F.col("rows_staged")))
+    skipped = store.table("skipped_files")
+    feed_files = manifest.discover_files(store.base.files, VACCINATION_FEED).where("NOT admitted").select("file_path")
+    return steps.select(*columns).unionByName(
+        skipped.join(feed_files, "file_path", "left_semi").select(
+            "file_path", F.lit("skipped").alias("step"), F.col("at").alias("event_at"), F.col("skip_reason").alias("message")
+        ),
+        allowMissingColumns=True,
+    )
+
+
 def record_failures(spark: SparkSession, root: str) -> DataFrame:
     """Loads the strict policy failed, with the reason of each file's first fatal row."""
     return strict_feed_load(spark, root).where("is_error").select(

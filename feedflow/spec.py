@@ -41,7 +41,10 @@ class FeedSpec:
     file_suffix: str
     reject_order: tuple[str, ...]
     fatal_reasons: frozenset[str] = field(default_factory=frozenset)
+    #: What makes a record: a second row with the same values is a duplicate.
     record_key: tuple[str, ...] = ("individual_id", "vaccine_id")
+    #: Whether lookup names must agree in case.
+    match_case: bool = False
 
     @property
     def n_fields(self) -> int:
@@ -178,6 +181,3 @@ ADDRESS_COLUMNS = (
     "address_state",
     "address_zip",
 )
-
-# Steps of a load, in the order they advance.
-LOAD_STEPS = ("started", "staged", "promoted", "complete")
