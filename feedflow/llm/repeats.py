@@ -10,6 +10,8 @@ apart takes no further part:
 2. In the second pass the windows around repeated anchors are sorted by all their units. Equal
    neighbours are the repeated stretches, and all but the first of them are reported.
 
+A text that equals an earlier one is settled as a whole beforehand.
+
 Each pass deals fingerprints out to buckets whose number grows with the corpus. Before that, a
 task settles what repeats among its own documents and sends on only the first place of each, so
 a stretch that half of all documents share still makes few rows in its bucket.
@@ -30,6 +32,7 @@ from feedflow.session import ship_package
 
 #: Text per bucket; a bucket's fingerprints take about as much memory.
 BUCKET_BYTES = 8 << 20
+PRINT_BYTES = 7
 _POSITION = np.uint64(0xFFFFFFFF)
 
 
@@ -92,7 +95,7 @@ def _with_first(found: np.ndarray, first: np.ndarray) -> np.ndarray:
     return repeated[first]
 
 
-def _places(docs: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+def _by_document(docs: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
     """One row per document, with its runs of consecutive starts as pairs of first start and length."""
     order = np.lexsort((starts, docs))
     docs, starts = docs[order], starts[order]
@@ -117,8 +120,9 @@ _DEALT = "bucket int, settled boolean, prints binary, docs binary, starts binary
 
 
 def _deal(prints: np.ndarray, docs: np.ndarray, starts: np.ndarray, settled: bool, buckets: int) -> pa.RecordBatch:
-    """Pack entries into one row per bucket. Starts are stored by byte, so that leading zeros compress."""
-    bucket = (scramble(prints ^ np.uint64(0xA5A5A5A5)) % np.uint64(buckets)).astype(np.int32)
+    """Pack entries into one row per bucket: by fingerprint, or by document once they are settled."""
+    key = docs.astype(np.uint64) if settled else prints ^ np.uint64(0xA5A5A5A5)
+    bucket = (scramble(key) % np.uint64(buckets)).astype(np.int32)
     order = np.lexsort((starts, docs, bucket))
     bucket = bucket[order]
     edges = np.flatnonzero(np.diff(bucket, prepend=-1))
@@ -130,16 +134,27 @@ def _deal(prints: np.ndarray, docs: np.ndarray, starts: np.ndarray, settled: boo
 
 
 def _planes(values: np.ndarray) -> bytes:
-    if values.dtype == np.int64 and len(values):  # documents ascend: keep the steps
-        values = np.diff(values, prepend=0)
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+    """Values byte by byte, so that leading zeros compress.
+
+    Documents and starts are in order and stored as steps (modulo their size). Of a fingerprint
+    seven bytes are kept; its bucket tells it apart further.
+    """
+    size = PRINT_BYTES if values.dtype == np.uint64 else values.itemsize
+    if values.dtype != np.uint64 and len(values):
+        values = np.diff(values, prepend=values.dtype.type(0))
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize)[:, :size].T).tobytes()
 
 
 def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    parts = [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(size, -1).T).view(kind).reshape(-1) for x in column.to_pylist()]
-    parts = [np.cumsum(p) for p in parts] if kind is np.int64 else parts
-    return np.concatenate(parts) if parts else np.zeros(0, kind)
+    size = PRINT_BYTES if kind is np.uint64 else np.dtype(kind).itemsize
+    parts = [np.zeros(0, kind)]
+    for packed in column.to_pylist():
+        planes = np.frombuffer(packed, np.uint8).reshape(size, -1)
+        values = np.zeros((planes.shape[1], np.dtype(kind).itemsize), np.uint8)
+        values[:, :size] = planes.T
+        values = values.view(kind).reshape(-1)
+        parts.append(values if kind is np.uint64 else np.cumsum(values, dtype=kind))
+    return np.concatenate(parts)
 
 
 def _settle(entries: list[tuple[np.ndarray, np.ndarray, np.ndarray]], stretch: Stretch, both: bool, buckets: int):
@@ -159,64 +174,68 @@ def _settle(entries: list[tuple[np.ndarray, np.ndarray, np.ndarray]], stretch: S
     yield _deal(prints[~later], docs[~later], starts[~later], False, buckets)
 
 
-def _compare(dealt: DataFrame, stretch: Stretch, both: bool) -> DataFrame:
+def _compare(dealt: DataFrame, stretch: Stretch, both: bool, buckets: int) -> DataFrame:
     """Runs of places by document (``doc``, ``runs``) whose fingerprint repeats, or has an earlier equal."""
 
-    def run(group: pa.Table) -> pa.Table:
-        open_, settled = group.filter(pc.invert(group["settled"])), group.filter(group["settled"])
-        prints, docs, starts = _unpack(open_["prints"], np.uint64), _unpack(open_["docs"], np.int64), _unpack(open_["starts"], np.uint32).astype(np.int64)
+    def judge(group: pa.Table) -> pa.Table:
+        settled = group.filter(group["settled"])
+        group = group.filter(pc.invert(group["settled"]))
+        prints, docs, starts = _unpack(group["prints"], np.uint64), _unpack(group["docs"], np.int64), _unpack(group["starts"], np.uint32)
         order, first = _in_order(prints, docs, starts)
         docs, starts = docs[order], starts[order]
         found = _earlier(docs, starts, first, stretch.within)
         found = _with_first(found, first) if both else found
-        docs = np.concatenate([docs[found], _unpack(settled["docs"], np.int64)])
-        starts = np.concatenate([starts[found], _unpack(settled["starts"], np.uint32).astype(np.int64)])
-        return pa.Table.from_batches([_places(docs, starts)])
+        return pa.concat_tables([settled, pa.Table.from_batches([_deal(prints[:0], docs[found], starts[found], True, buckets)])])
+
+    def gather(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_by_document(_unpack(group["docs"], np.int64), _unpack(group["starts"], np.uint32).astype(np.int64))])
+
+    # Entries are packed by bucket on both ways, so rows don't multiply with documents times buckets.
+    return dealt.groupBy("bucket").applyInArrow(judge, _DEALT).groupBy("bucket").applyInArrow(gather, "doc long, runs array<int>")
+
 
-    found = dealt.groupBy("bucket").applyInArrow(run, "doc long, runs array<int>")
-    return found.groupBy("doc").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+def later_copies(texts: DataFrame) -> DataFrame:
+    """``doc`` of every text that equals one with a smaller id."""
+    hashed = texts.where("doc IS NOT NULL").select("doc", F.md5("text").alias("hash"))
+    first = hashed.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return hashed.join(first, "hash").where("doc > first").select("doc", F.lit(True).alias("copy")).distinct()
 
 
 def with_repeats(docs: DataFrame, stretch: Stretch, id_col: str, text_col: str) -> DataFrame:
-    """``doc`` (the id), ``text``, and ``runs``: pairs of first start and length of windows that stand earlier.
+    """``doc`` (the id), ``text``, ``copy``, and ``runs``: pairs of first start and length of windows that stand earlier.
 
-    Documents are ordered by their integer id. A document without an id takes no part. Rows with
-    one id are the same document; none of them is earlier than another.
+    ``copy`` is true for a text that equals an earlier one; then all its windows do, and ``runs`` is
+    null. Documents are ordered by their integer id. A document without an id takes no part. Rows
+    with one id are the same document; none of them is earlier than another.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     buckets = int((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES) + 1
 
-    def anchors(batches):
+    def entries(batches, both: bool):
         for batch in batches:
-            entries, ids = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], batch["doc"].to_numpy(zero_copy_only=False)
+            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+            batch = batch.filter(pc.and_(pc.is_valid(batch["doc"]), pc.is_null(batch["copy"])))
+            batch = batch if both else batch.filter(pc.is_valid(batch["runs"]))
+            ids = batch["doc"].to_numpy(zero_copy_only=False)
             for block in blocks(batch["text"]):
                 runs, offsets = stretch.units(block)
-                _, places, leads = stretch.anchors(runs, offsets)
-                places = np.unique(places)
-                of = np.searchsorted(offsets, places, "right") - 1
-                entries.append((leads[places], ids[block.first + of].astype(np.int64), places - offsets[of]))
-            yield from _settle(entries, stretch, True, buckets)
-
-    def windows(batches):
-        for batch in batches:
-            entries, ids = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], batch["doc"].to_numpy(zero_copy_only=False)
-            known = batch["runs"]
-            for block in blocks(batch["text"]):
-                if known.slice(block.first, block.n_docs).null_count == block.n_docs:
-                    continue
-                runs, offsets = stretch.units(block)
-                starts, places, _ = stretch.anchors(runs, offsets)
-                repeated = np.zeros(offsets[-1] + 1, bool)
-                for k in range(block.n_docs):
-                    if known[block.first + k].is_valid:
-                        repeated[offsets[k] + starts_of(known[block.first + k].values.to_numpy())] = True
-                starts = starts[repeated[places]]
+                starts, places, leads = stretch.anchors(runs, offsets)
+                if both:
+                    starts = np.unique(places)
+                    prints = leads[starts]
+                else:
+                    repeated = np.zeros(offsets[-1] + 1, bool)
+                    for k in range(block.n_docs):
+                        repeated[offsets[k] + starts_of(batch["runs"][block.first + k].values.to_numpy())] = True
+                    starts = starts[repeated[places]]
+                    prints = runs.of(starts, starts + stretch.window)
                 of = np.searchsorted(offsets, starts, "right") - 1
-                entries.append((runs.of(starts, starts + stretch.window), ids[block.first + of].astype(np.int64), starts - offsets[of]))
-            yield from _settle(entries, stretch, False, buckets)
-
-    # Both joins are left joins on the same columns, so the texts are shuffled once for the two.
-    first = _compare(texts.where("doc IS NOT NULL").mapInArrow(anchors, _DEALT), stretch, True)
-    second = _compare(texts.join(first, "doc", "left").mapInArrow(windows, _DEALT), stretch, False)
-    return texts.join(second, "doc", "left")
+                found.append((prints, ids[block.first + of].astype(np.int64), starts - offsets[of]))
+            yield from _settle(found, stretch, both, buckets)
+
+    # All three joins start from the same shuffle of the texts.
+    marked = texts.join(later_copies(texts), "doc", "left")
+    first = _compare(marked.mapInArrow(lambda batches: entries(batches, True), _DEALT), stretch, True, buckets)
+    second = _compare(marked.join(first, "doc", "left").mapInArrow(lambda batches: entries(batches, False), _DEALT), stretch, False, buckets)
+    return marked.join(second, "doc", "left")

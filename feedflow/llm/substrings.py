@@ -38,7 +38,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             for block in blocks(batch["text"]):
                 words = block.words()
                 runs = batch["runs"].slice(block.first, block.n_docs)
-                gone = np.zeros(len(words), bool)
+                copy = batch["copy"].slice(block.first, block.n_docs).is_valid().to_numpy(zero_copy_only=False)
+                gone = (copy & (words.counts >= window))[words.docs]
                 for k in np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False)):
                     first, n = words.offsets[k], words.counts[k]
                     starts = starts_of(runs[k].values.to_numpy())

@@ -37,7 +37,9 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             kept, counts = [], []
             for block in blocks(batch["text"]):
                 runs = batch["runs"].slice(block.first, block.n_docs)
-                gone = np.zeros(len(block.data), bool)
+                copy = batch["copy"].slice(block.first, block.n_docs).is_valid().to_numpy(zero_copy_only=False)
+                sizes = np.diff(block.offsets)
+                gone = np.repeat(copy & (sizes >= window), sizes)
                 for k in np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False)):
                     first, last = block.offsets[k : k + 2]
                     starts = starts_of(runs[k].values.to_numpy())

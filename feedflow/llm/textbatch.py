@@ -1,7 +1,7 @@
 """Vectorised work on Arrow batches of texts: words, lines, fingerprints of runs.
 
-A batch is handled as one UTF-8 byte array with document offsets, in blocks of a
-few megabytes, so memory stays bounded whatever the batch size. Only a single
+A batch is handled as one UTF-8 byte array with document offsets, in blocks of
+half a megabyte, so memory stays bounded whatever the batch size. Only a single
 document longer than a block makes a larger one. Null texts count as empty.
 
 Fingerprints are 64-bit polynomial hashes of byte or word runs, taken from
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return separate words.
 NOT_SPACE = np.ones(256, dtype=bool)
