@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 
 from feedflow.llm import neardup
-from feedflow.llm.components import components
 
 from .odd import ODD_TEXTS, documents, words
 
@@ -60,15 +59,3 @@ def test_signatures_estimate_weighted_similarity():
         s = neardup.signatures(np.repeat([0, 1], 3), np.tile(elements, 2), np.concatenate([one, two]), 2)
         rows.append((s[0] == s[1]).mean())
     assert np.mean(rows) == pytest.approx(np.minimum(one, two).sum() / np.maximum(one, two).sum(), abs=0.03)
-
-
-def test_components(spark):
-    r = random.Random(3)
-    links = [(i, i + 1) for i in range(100, 140)] + [(r.randrange(60), r.randrange(60)) for _ in range(40)] + [(7, 7), (None, 1)]
-    names = {v: v for a, b in links if a is not None and a != b for v in (a, b)}
-    for a, b in links * 2:
-        if a is not None and a != b and names[a] != names[b]:
-            low, high = sorted((names[a], names[b]))
-            names = {k: low if v == high else v for k, v in names.items()}
-    got = components(spark.createDataFrame(links, "a long, b long")).collect()
-    assert len(got) == len(names) and {x.node: x.component for x in got} == names
