@@ -434,28 +434,54 @@ def feed_load_keeping_all_doses(
     return _run_table(store, "records")
 
 
-def seed_lookup_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Create a store's lookup tables when missing, seeded from the given lookups.
+def seed_lookups(store: TableStore) -> None:
+    """Create the store's lookup tables from the given ones where they are missing, and load by the store's.
 
-    Returns one row per lookup with its row count.
+    Lookups that the store already has are kept, whatever the given ones say by now.
     """
-    tables = read_tables(spark, root)
-    store_root = fresh_root(spark, "feedflow-lookups")
-    vaccines = tables.vaccines.select(F.col("vaccine_id").cast("int"), "vaccine_name", "manufacturer")
-    sites = tables.sites.select(F.col("location_id").cast("short"), "location_name", "organization")
-    vaccines.write.mode("ignore").parquet(f"{store_root}/vaccines")
-    sites.write.mode("ignore").parquet(f"{store_root}/locations")
-    written_v = spark.read.parquet(f"{store_root}/vaccines")
-    written_s = spark.read.parquet(f"{store_root}/locations")
-    return written_v.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit("vaccines").alias("lookup"), F.lit(f"{store_root}/vaccines").alias("path"), "n_rows"
-    ).unionByName(
-        written_s.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit("locations").alias("lookup"), F.lit(f"{store_root}/locations").alias("path"), "n_rows"
-        )
-    )
+    base = store.base
+    given = {
+        "vaccines": base.vaccines.select(F.col("vaccine_id").cast("int"), "vaccine_name", "manufacturer"),
+        "sites": base.sites.select(F.col("location_id").cast("short"), "location_name", "organization"),
+    }
+    for name, rows in given.items():
+        rows.write.mode("ignore").parquet(store.path(name))
+        setattr(base, name, store.spark.read.parquet(store.path(name)))
+
+
+def seed_lookup_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create a store's lookup tables; one row per lookup with its path and number of rows."""
+    store = new_store(spark, root)
+    seed_lookups(store)
+    counts = [
+        table.agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("lookup"), F.lit(store.path(folder)).alias("path"), "n_rows")
+        for name, folder, table in (("vaccines", "vaccines", store.base.vaccines), ("locations", "sites", store.base.sites))
+    ]
+    return counts[0].unionByName(counts[1])
 
 
+def load_named_file(store: TableStore, file_path: str) -> DataFrame:
+    """Load one landing file into a store, even if it was loaded before; its load-log row."""
+    files = FeedRun(store.base).manifest.where("admitted").where(F.col("file_path") == file_path)
+    return load_files(store, files=files.select("file_path", "provider", "file_size", "modified_at"))
+
+
+def load_file_into_store(spark: SparkSession, root: str, file_path: str | None = None) -> DataFrame:
+    """Load all other pending files, then the named one into the same store; all silver rows.
+
+    Without a path, the largest pending file is the named one.
+    """
+    store = new_store(spark, root)
+    seed_lookups(store)
+    pending = FeedRun(store.base).pending
+    if file_path is None:
+        largest = pending.orderBy(F.desc("file_size"), "file_path").first()
+        file_path = largest.file_path if largest else ""
+    load_files(store, files=pending.where(F.col("file_path") != file_path))
+    load_named_file(store, file_path)
+    columns = ["silver_id", "load_id", "file_path", "line_no", "vaccine_id", "location_id"]
+    return _run_table(store, "silver").select(*columns, F.col("record_individual_id").alias("individual_id"))
+
 
 def load_directory(
     spark: SparkSession,
@@ -467,7 +493,8 @@ def load_directory(
     """Load every waiting file of a landing folder of text files; this run's load log.
 
     ``tables_root`` holds the lookups and the state known before the first run
-    (vaccines, vax_sites, individuals, vax_history, load_log as Parquet);
+    (vaccines, vax_sites, individuals, vax_history, load_log as Parquet); the
+    first run copies the lookups to the store, and later ones use that copy;
     ``store_root`` is where runs are written (reachable by every executor).
     Calling it again, daily, loads only files that arrived or changed since.
     """
@@ -475,6 +502,7 @@ def load_directory(
     from feedflow.sources.tables import with_landing
 
     store = TableStore(spark, store_root, with_landing(spark, tables_root, landing_folder))
+    seed_lookups(store)
     if policy == "strict":
         return strict_load(store)
     if policy != "quarantine":

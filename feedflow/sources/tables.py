@@ -12,10 +12,12 @@ rest.
 
 from __future__ import annotations
 
+import copy
 import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedflow.sources.landing import is_hidden, list_folder, read_lines
 
@@ -66,6 +68,12 @@ class FeedTables:
         """Lines that include all those of ``files``; sources that can read single files read no others."""
         return self.lines
 
+    def only(self, paths: list[str]) -> FeedTables:
+        """The same tables with the lines of a few files; the names are pushed down to the scan."""
+        few = copy.copy(self)
+        few.lines = self.lines.where(F.col("file_path").isin(paths))
+        return few
+
     @property
     def hidden_files(self) -> DataFrame | None:
         """Files that lie in the landing folder but that Spark can't read, if the source has any."""

@@ -58,7 +58,9 @@ def run_incremental_load(
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         files = batch.select("file_path", "file_size", "modified_at").dropDuplicates()
-        log = load_files(store, files=files, only_waiting=True, known_people=known)
+        # A micro-batch is a few files, so their names can filter the scan of lines.
+        arrived = TableStore(spark, store.root, store.base.only([r.file_path for r in files.collect()]))
+        log = load_files(arrived, files=files, only_waiting=True, known_people=known)
         if on_batch is not None:
             on_batch(store, log, epoch_id)
 
@@ -94,48 +96,35 @@ def loaded_outcomes(store: TableStore) -> DataFrame:
 class RejectCounter:
     """Running reject counts per (provider, reason), updated after every batch.
 
-    The counts live in ``folder`` as one version per batch (epoch); a batch
-    adds its own rows to the previous version and writes the next, so a
-    replayed epoch rewrites the same version and counts nothing twice.
+    ``folder`` holds the counts of each closed run. A batch adds those of the runs that have none
+    yet, so a replayed batch counts nothing twice, and one that stopped before it had counted is
+    made up for by the next.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
-    def _version(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
+    def _counted(self, spark: SparkSession) -> DataFrame | None:
         try:
-            versions = spark.read.parquet(self.folder)
+            return spark.read.parquet(self.folder)
         except AnalysisException:
             return None
-        if below is not None:
-            versions = versions.where(F.col("epoch") < below)
-        latest = versions.agg(F.max("epoch")).first()[0]
-        if latest is None:
-            return None
-        return versions.where(F.col("epoch") == latest).drop("epoch")
 
     def __call__(self, store: TableStore, log: DataFrame, epoch_id: int) -> None:
-        spark = store.spark
-        rejects = store.table("rejects")
-        last = store.last_closed_run()
-        if rejects is None or last is None or log.isEmpty():
-            delta = None
-        else:
-            # Only this batch's run folder is read (partition pruning on run_id).
-            batch = rejects.where(F.col("run_id") == last).join(log.select("load_id", "provider"), "load_id")
-            delta = reject_counts(batch.withColumnRenamed("reason", "outcome"))
-        previous = self._version(spark, below=epoch_id)
-        parts = [d for d in (previous, delta) if d is not None]
-        if not parts:
+        rejects, counted = store.table("rejects"), self._counted(store.spark)
+        if rejects is None:
             return
-        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        total = merged.groupBy("provider", "reason").agg(
-            F.sum("n_rows").alias("n_rows"), F.sum("n_files").alias("n_files")
-        )
-        total.write.mode("overwrite").parquet(os.path.join(self.folder, f"epoch={epoch_id}"))
+        closed = {r.run_id for r in store.closed_run_ids().collect()}
+        done = set() if counted is None else {r.run_id for r in counted.select("run_id").distinct().collect()}
+        providers = store.load_log().select("load_id", "provider")
+        for run_id in sorted(closed - done):
+            # Only this run's folder is read.
+            batch = rejects.where(F.col("run_id") == run_id).join(providers, "load_id")
+            counts = reject_counts(batch.withColumnRenamed("reason", "outcome"))
+            counts.write.mode("overwrite").parquet(os.path.join(self.folder, f"run_id={run_id}"))
 
     def current(self, spark: SparkSession) -> DataFrame:
-        latest = self._version(spark)
-        if latest is None:
+        counted = self._counted(spark)
+        if counted is None:
             return spark.createDataFrame([], "provider string, reason string, n_rows long, n_files long")
-        return latest.select("provider", "reason", "n_rows", "n_files")
+        return counted.groupBy("provider", "reason").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_files").alias("n_files"))

@@ -79,3 +79,26 @@ def test_address_pairs_by_brute_force(spark):
     got = people.person_match_candidates_by_address(spark, ROOT)
     assert {tuple(r)[:4] for r in got.collect()} == expected and got.count() == len(expected)
     assert got.where(F.col("name_distance").isNull()).count() == 0
+
+
+def test_named_file_joins_the_store(spark):
+    rows = loads.load_file_into_store(spark, ROOT).orderBy("silver_id").collect()
+    assert [r.silver_id for r in rows] == list(range(1, len(rows) + 1))
+    pending = landing.pending_files(spark, ROOT).collect()
+    largest = min(pending, key=lambda f: (-f.file_size, f.file_path)).file_path
+    last = [r for r in rows if r.file_path == largest]
+    assert last and rows[-len(last) :] == last
+    order = [(r.file_path == largest, r.file_path, r.line_no, r.vaccine_id, r.location_id) for r in rows]
+    assert order == sorted(order)
+    assert {r.load_id for r in last} == {max(r.load_id for r in rows)}
+    key = [(r.individual_id, r.vaccine_id) for r in rows]
+    assert len(key) == len(set(key))
+
+
+def test_store_keeps_its_lookups(spark):
+    store = loads.new_store(spark, ROOT)
+    loads.seed_lookups(store)
+    n = store.base.vaccines.count()
+    store.base.vaccines = store.base.vaccines.limit(1)
+    loads.seed_lookups(store)
+    assert store.base.vaccines.count() == n
