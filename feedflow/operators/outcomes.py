@@ -139,9 +139,11 @@ def pre_classify(
     vaccine_index: DataFrame,
     site_index: DataFrame,
     keep: tuple[str, ...],
+    carry: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Rows fanned out to lookup pairs with ``_pre``: the first row-local reason.
 
+    ``carry`` names the cleansed columns that the caller needs; by default all go along.
     The result is materialised once in the shared checkpoint folder: both
     person-keyed checks read it, so parsing and lookups run a single time.
     """
@@ -150,6 +152,9 @@ def pre_classify(
     expanded = expand_matches(typed, vaccine_index, site_index, spec.match_case).withColumn(
         "_pre", row_checks(spec)
     )
+    if carry is not None:
+        needed = (*keep, *ORDER_COLUMNS, "individual_id", "id_status", "_pre", *spec.record_key, *carry)
+        expanded = expanded.select(*dict.fromkeys(needed))
     ensure_checkpoint_dir(split.sparkSession)
     return expanded.checkpoint()
 
@@ -162,15 +167,16 @@ def classify(
     people: DataFrame,
     history: DataFrame,
     keep: tuple[str, ...],
+    carry: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Outcome per data line and matched pair.
 
     ``split`` holds the data lines with ``n_fields`` and ``fields``; ``keep``
     names its columns to carry through (file_path and line_no at least).
     Output: the carried columns, vaccine_id, location_id, the cleansed typed
-    values, ``id_status``, ``raw_id``, ``dup_conflict`` and ``outcome``.
+    values (or those in ``carry``), ``id_status``, ``dup_conflict`` and ``outcome``.
     """
-    expanded = pre_classify(split, spec, vaccine_index, site_index, keep)
+    expanded = pre_classify(split, spec, vaccine_index, site_index, keep, carry)
     valid_id = F.col("id_status") == "valid"
     known = check_known_people(expanded, people)
     unknown = F.col("_pre").isNull() & valid_id & F.col("_known").isNull()

@@ -147,13 +147,33 @@ class FeedRun:
             LINE_KEEP,
         )
 
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        """Outcomes with the few columns that reports and records need; raw lines and people stay behind."""
+        return outcomes.classify(
+            self.split,
+            self.spec,
+            self.vaccine_index,
+            self.site_index,
+            self.people,
+            self.history,
+            tuple(c for c in LINE_KEEP if c != "raw_line"),
+            carry=("vaccination_date", "dose_number"),
+        )
+
     @cached_property
     def accepted(self) -> DataFrame:
-        return self.outcomes.where(F.col("outcome") == "accepted")
+        return self.verdicts.where(F.col("outcome") == "accepted")
 
     @cached_property
     def keyed(self) -> DataFrame:
-        """Accepted rows with dense silver ids and new person ids."""
+        """Accepted rows with all columns, dense silver ids and new person ids."""
+        accepted = self.outcomes.where(F.col("outcome") == "accepted")
+        return key_rows(accepted, manifest.max_id(self.people, "individual_id"))
+
+    @cached_property
+    def record_keys(self) -> DataFrame:
+        """Accepted rows with their ids and what a record holds."""
         return key_rows(self.accepted, manifest.max_id(self.people, "individual_id"))
 
     @cached_property
@@ -162,7 +182,7 @@ class FeedRun:
 
     @cached_property
     def records(self) -> DataFrame:
-        return record_rows(self.keyed)
+        return record_rows(self.record_keys)
 
     @cached_property
     def new_people(self) -> DataFrame:

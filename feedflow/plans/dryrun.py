@@ -23,7 +23,7 @@ def _run(spark: SparkSession, root: str) -> FeedRun:
 
 
 def line_outcomes(run: FeedRun) -> DataFrame:
-    return run.outcomes.select(*OUTCOME_KEY, "outcome")
+    return run.verdicts.select(*OUTCOME_KEY, "outcome")
 
 
 def feed_line_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +33,7 @@ def feed_line_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def check_unique_record(spark: SparkSession, root: str) -> DataFrame:
     """Rows breaking one-record-per-(person, vaccine): against history or the drop."""
-    rows = _run(spark, root).outcomes.where(F.col("dup_conflict").isNotNull())
+    rows = _run(spark, root).verdicts.where(F.col("dup_conflict").isNotNull())
     return rows.select(*OUTCOME_KEY, "individual_id", F.col("dup_conflict").alias("conflict"))
 
 
@@ -46,7 +46,7 @@ def split_known_new(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_silver_keys(spark: SparkSession, root: str) -> DataFrame:
     """Dense, repeatable silver ids and new person ids for accepted rows."""
-    return _run(spark, root).keyed.select(
+    return _run(spark, root).record_keys.select(
         *OUTCOME_KEY, F.col("silver_id").cast("long"), "new_individual_id"
     )
 

@@ -40,7 +40,7 @@ def run_summary(run: FeedRun) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("data_lines"),
         F.coalesce(F.sum(staged.cast("long")), F.lit(0)).alias("rows_staged"),
     )
-    outcome_totals = run.outcomes.agg(
+    outcome_totals = run.verdicts.agg(
         F.coalesce(F.sum((F.col("outcome") == "accepted").cast("long")), F.lit(0)).alias("accepted"),
         F.coalesce(F.sum((F.col("outcome") != "accepted").cast("long")), F.lit(0)).alias("rejected"),
         F.coalesce(
@@ -78,7 +78,7 @@ def reject_counts(outcomes: DataFrame) -> DataFrame:
 
 def reject_reason_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows each provider lost to each reject reason in today's drop."""
-    return reject_counts(_run(spark, root).outcomes)
+    return reject_counts(_run(spark, root).verdicts)
 
 
 def provider_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +86,7 @@ def provider_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     run = _run(spark, root)
     files = run.pending.groupBy("provider").agg(F.count(F.lit(1)).alias("n_files"))
     lines = run.data_lines.groupBy("provider").agg(F.count(F.lit(1)).alias("data_lines"))
-    per_reason = run.outcomes.groupBy("provider", "outcome").agg(F.count(F.lit(1)).alias("_n"))
+    per_reason = run.verdicts.groupBy("provider", "outcome").agg(F.count(F.lit(1)).alias("_n"))
     rejected_only = F.col("outcome") != "accepted"
     totals = per_reason.groupBy("provider").agg(
         F.sum(F.when(~rejected_only, F.col("_n")).otherwise(0)).alias("accepted"),
