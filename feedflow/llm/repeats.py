@@ -32,7 +32,9 @@ from feedflow.session import ship_package
 
 #: Text per bucket; a bucket's fingerprints take about as much memory.
 BUCKET_BYTES = 8 << 20
-PRINT_BYTES = 7
+#: Bytes kept of a window's fingerprint, and of an anchor's. Anchors that are taken for equal by
+#: mistake only bring a few more windows into the second pass.
+WINDOW_PRINT_BYTES, ANCHOR_PRINT_BYTES = 7, 4
 _POSITION = np.uint64(0xFFFFFFFF)
 
 
@@ -119,7 +121,7 @@ def starts_of(runs: list[int] | np.ndarray | None) -> np.ndarray:
 _DEALT = "bucket int, settled boolean, prints binary, docs binary, starts binary"
 
 
-def _deal(prints: np.ndarray, docs: np.ndarray, starts: np.ndarray, settled: bool, buckets: int) -> pa.RecordBatch:
+def _deal(prints: np.ndarray, docs: np.ndarray, starts: np.ndarray, settled: bool, buckets: int, size: int = WINDOW_PRINT_BYTES) -> pa.RecordBatch:
     """Pack entries into one row per bucket: by fingerprint, or by document once they are settled."""
     key = docs.astype(np.uint64) if settled else prints ^ np.uint64(0xA5A5A5A5)
     bucket = (scramble(key) % np.uint64(buckets)).astype(np.int32)
@@ -129,24 +131,24 @@ def _deal(prints: np.ndarray, docs: np.ndarray, starts: np.ndarray, settled: boo
     columns = []
     for values, kind in ((prints if not settled else prints[:0], np.uint64), (docs, np.int64), (starts, np.uint32)):
         parts = np.split(values[order] if len(values) else values, edges[1:]) if len(values) else [values] * len(edges)
-        columns.append(pa.array([_planes(p.astype(kind)) for p in parts], pa.binary()))
+        columns.append(pa.array([_planes(p.astype(kind), size) for p in parts], pa.binary()))
     return pa.RecordBatch.from_arrays([pa.array(bucket[edges], pa.int32()), pa.array([settled] * len(edges), pa.bool_()), *columns], ["bucket", "settled", "prints", "docs", "starts"])
 
 
-def _planes(values: np.ndarray) -> bytes:
+def _planes(values: np.ndarray, print_bytes: int) -> bytes:
     """Values byte by byte, so that leading zeros compress.
 
     Documents and starts are in order and stored as steps (modulo their size). Of a fingerprint
-    seven bytes are kept; its bucket tells it apart further.
+    only some bytes are kept; its bucket tells it apart further.
     """
-    size = PRINT_BYTES if values.dtype == np.uint64 else values.itemsize
+    size = print_bytes if values.dtype == np.uint64 else values.itemsize
     if values.dtype != np.uint64 and len(values):
         values = np.diff(values, prepend=values.dtype.type(0))
     return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize)[:, :size].T).tobytes()
 
 
-def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    size = PRINT_BYTES if kind is np.uint64 else np.dtype(kind).itemsize
+def _unpack(column: pa.ChunkedArray, kind: type, print_bytes: int = WINDOW_PRINT_BYTES) -> np.ndarray:
+    size = print_bytes if kind is np.uint64 else np.dtype(kind).itemsize
     parts = [np.zeros(0, kind)]
     for packed in column.to_pylist():
         planes = np.frombuffer(packed, np.uint8).reshape(size, -1)
@@ -171,7 +173,7 @@ def _settle(entries: list[tuple[np.ndarray, np.ndarray, np.ndarray]], stretch: S
     settled = _with_first(later, first) if both else later
     if settled.any():
         yield _deal(prints[settled], docs[settled], starts[settled], True, buckets)
-    yield _deal(prints[~later], docs[~later], starts[~later], False, buckets)
+    yield _deal(prints[~later], docs[~later], starts[~later], False, buckets, ANCHOR_PRINT_BYTES if both else WINDOW_PRINT_BYTES)
 
 
 def _compare(dealt: DataFrame, stretch: Stretch, both: bool, buckets: int) -> DataFrame:
@@ -180,7 +182,8 @@ def _compare(dealt: DataFrame, stretch: Stretch, both: bool, buckets: int) -> Da
     def judge(group: pa.Table) -> pa.Table:
         settled = group.filter(group["settled"])
         group = group.filter(pc.invert(group["settled"]))
-        prints, docs, starts = _unpack(group["prints"], np.uint64), _unpack(group["docs"], np.int64), _unpack(group["starts"], np.uint32)
+        prints = _unpack(group["prints"], np.uint64, ANCHOR_PRINT_BYTES if both else WINDOW_PRINT_BYTES)
+        docs, starts = _unpack(group["docs"], np.int64), _unpack(group["starts"], np.uint32)
         order, first = _in_order(prints, docs, starts)
         docs, starts = docs[order], starts[order]
         found = _earlier(docs, starts, first, stretch.within)
