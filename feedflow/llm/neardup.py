@@ -33,7 +33,7 @@ TOLERANCE = 0.027
 DARTS = COORDINATES * (np.log(COORDINATES) + 2)
 #: Texts whose darts are held at a time.
 SIGNED_TEXTS = 256
-#: Members of a bucket that are compared in one task at first.
+#: Members of a bucket that are compared with each other, or with as many others, in one task.
 BUCKET_MEMBERS = 4096
 
 
@@ -111,13 +111,18 @@ def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return docs.mapInArrow(run, "id long, words long, signature binary, bands array<long>")
 
 
-def link_similar(signature: np.ndarray, least: float) -> np.ndarray:
-    """Component of each row, named by its first row; rows are linked from ``least`` similarity on.
+def _agreeing(least: float) -> float:
+    """Coordinates in which texts of ``least`` similarity agree.
 
     Signatures keep one byte a coordinate, so one in 256 agrees by chance.
     """
     least -= TOLERANCE
-    agree = COORDINATES * (least + (1 - least) / 256)
+    return COORDINATES * (least + (1 - least) / 256)
+
+
+def link_similar(signature: np.ndarray, least: float) -> np.ndarray:
+    """Component of each row, named by its first row; rows are linked from ``least`` similarity on."""
+    agree = _agreeing(least)
     label, left = np.full(len(signature), -1), np.arange(len(signature))
     while len(left):
         root, left = left[0], left[1:]
@@ -132,6 +137,59 @@ def link_similar(signature: np.ndarray, least: float) -> np.ndarray:
     return label
 
 
+def link_groups(one: np.ndarray, other: np.ndarray, of_one: np.ndarray, of_other: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Similar rows of ``one`` and ``other`` whose groups differ, as far as they join groups not yet joined."""
+    agree, of_one, of_other = _agreeing(least), of_one.copy(), of_other.copy()
+    rows, others = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for row in range(len(one)):
+        apart = np.flatnonzero(of_other != of_one[row])
+        near = apart[(other[apart] == one[row]).sum(1) >= agree]
+        if len(near):
+            joined, at = np.unique(of_other[near], return_index=True)
+            rows.append(np.full(len(at), row))
+            others.append(near[at])
+            of_other[np.isin(of_other, joined)] = of_one[row]
+            of_one[np.isin(of_one, joined)] = of_one[row]
+    return np.concatenate(rows), np.concatenate(others)
+
+
+def _links_across(large: DataFrame, links: DataFrame, least: float) -> DataFrame:
+    """Links between members of large buckets that ``links`` leave in different groups.
+
+    Every member meets every other one outside its group. Each two parts of a bucket are a task of
+    their own, so a task's work doesn't grow with the bucket.
+    """
+    grouped = large.join(components(links), F.col("id") == F.col("node"), "left").select("band", "id", "signature", F.coalesce("component", "id").alias("root"))
+    sizes = grouped.groupBy("band", "root").agg(F.count("*").alias("n")).checkpoint()
+    unsettled = sizes.groupBy("band").agg(F.sum(F.when(F.col("n") <= BUCKET_MEMBERS, F.col("n"))).alias("n_rest"), F.count("*").alias("groups")).where("groups > 1")
+    # Large groups have parts to themselves, which needn't meet each other.
+    alone = sizes.where(F.col("n") > BUCKET_MEMBERS).select("band", "root", F.col("n").alias("n_alone"), F.col("root").alias("alone"))
+    part = F.xxhash64("alone", F.pmod(F.xxhash64("id", "band"), F.ceil(F.coalesce("n_alone", "n_rest") / BUCKET_MEMBERS)))
+    parts = (
+        grouped.join(F.broadcast(unsettled), "band")
+        .join(F.broadcast(alone), ["band", "root"], "left")
+        .groupBy("band", part.alias("part"))
+        .agg(*(F.collect_list(c).alias(c) for c in ("id", "root", "signature")), F.min("root").alias("low"), F.max("root").alias("high"))
+        .checkpoint()
+    )
+    others = parts.groupBy("band").agg(F.collect_list(F.struct("part", "low", "high")).alias("others"))
+    pairs = (
+        parts.join(F.broadcast(others), "band")
+        .withColumn("other", F.explode("others"))
+        .where("least(low, other.low) < greatest(high, other.high)")
+        .select("band", F.least("part", "other.part").alias("one"), F.greatest("part", "other.part").alias("two"), "id", "root", "signature")
+    )
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, roots = ([np.array(x, np.int64) for x in group[c].to_pylist()] for c in ("id", "root"))
+        signature = [np.frombuffer(b"".join(x), np.uint8).reshape(-1, COORDINATES) for x in group["signature"].to_pylist()]
+        # A part that meets itself comes once.
+        a, b = link_groups(signature[0], signature[-1], roots[0], roots[-1], least)
+        return pa.table({"a": ids[0][a], "b": ids[-1][b]})
+
+    return pairs.groupBy("band", "one", "two").applyInArrow(compare, "a long, b long").checkpoint()
+
+
 def _links(texts: DataFrame, least: float) -> DataFrame:
     """Links between the distinct texts that meet in a band and are similar."""
     bands = texts.select("id", F.explode("bands").alias("band"))
@@ -152,19 +210,10 @@ def _links(texts: DataFrame, least: float) -> DataFrame:
         signature = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(-1, COORDINATES)[order]
         return pa.table({"band": group["band"], "a": ids[order], "b": ids[order][link_similar(signature, least)]})
 
-    size, links = BUCKET_MEMBERS, None
-    while True:
-        # A large bucket is split; then one text of each part's groups meets those of the other parts.
-        parts = members.withColumn("part", F.pmod(F.xxhash64("id", "band"), F.ceil(F.col("n") / size)))
-        found = parts.groupBy("band", "part").applyInArrow(compare, "band long, a long, b long").checkpoint()
-        links = found.select("a", "b") if links is None else links.unionAll(found.select("a", "b"))
-        split = members.where(F.col("n") > size).select("band").distinct()
-        roots = found.where("a = b").join(split, "band", "left_semi").select("band", F.col("a").alias("id"))
-        left = roots.join(roots.groupBy("band").agg(F.count("*").alias("n")), "band")
-        members = left.join(texts.select("id", "signature"), "id").checkpoint()
-        if members.isEmpty():
-            return links
-        size *= 2
+    parts = members.withColumn("part", F.pmod(F.xxhash64("id", "band"), F.ceil(F.col("n") / BUCKET_MEMBERS)))
+    links = parts.groupBy("band", "part").applyInArrow(compare, "band long, a long, b long").select("a", "b").checkpoint()
+    large = members.where(F.col("n") > BUCKET_MEMBERS)
+    return links if large.isEmpty() else links.unionAll(_links_across(large, links, least))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = MIN_SIMILARITY) -> DataFrame:

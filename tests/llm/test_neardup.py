@@ -44,6 +44,15 @@ def test_groups_follow_similarity(spark, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == set(expected)
 
 
+def test_members_of_a_large_bucket_all_meet(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BUCKET_MEMBERS", 8)
+    centre = words(30, 300)
+    around = [edited(centre, 5, s) for s in range(200)]
+    assert min(similarity(centre, t) for t in around) >= 0.8 > similarity(around[0], around[1])
+    docs = documents(spark, [*around, centre])  # only the text with the highest id is like all others
+    assert {r.group_id for r in neardup.near_duplicate_groups(docs).collect()} == {0}
+
+
 def test_null_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b"), (None, "a b"), (3, "a b")], "doc_id long, text string")
     assert sorted(neardup.near_duplicate_groups(docs).collect(), key=str) == [(3, 3), (None, None), (None, None)]
