@@ -31,8 +31,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that stand in an earlier document too; every document stays."""
-    kept = substrings.remove_repeated_passages(docs).select(F.col("doc_id").alias("_id"), F.col("text").alias("_text")).dropDuplicates(["_id"])
-    joined = docs.join(kept, F.col("doc_id") == F.col("_id"), "left")
+    kept = substrings.remove_repeated_passages(docs).select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"), F.col("md5").alias("_md5")).dropDuplicates(["_id", "_md5"])
+    joined = docs.join(kept, (F.col("doc_id") == F.col("_id")) & (F.md5("text") == F.col("_md5")), "left")
     text = F.when(F.col("_id").isNull(), F.col("text")).otherwise(F.col("_text"))
     return joined.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
 

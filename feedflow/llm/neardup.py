@@ -239,7 +239,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without their near duplicates: the one with the least id of each group stays, unchanged."""
+    """The documents without their near duplicates: the one with the least id of each group stays, unchanged.
+
+    Of rows with one id and one text, one stays.
+    """
     groups = near_duplicate_groups(docs, id_col, text_col)
     others = groups.where(F.col(id_col) != F.col("group_id")).select(F.col(id_col).alias("_other")).distinct()
-    return docs.join(others, F.col(id_col) == F.col("_other"), "left_anti")
+    kept = docs.join(others, F.col(id_col) == F.col("_other"), "left_anti")
+    several = groups.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_several")).count().where("count > 1").select("_several").checkpoint()
+    if several.isEmpty():
+        return kept
+    shared = F.col(id_col) == F.col("_several")
+    return kept.join(several, shared, "left_anti").unionByName(kept.join(several, shared, "left_semi").dropDuplicates([id_col, text_col]))

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedflow.llm.textbatch import Block, Runs, blocks, scramble
@@ -107,15 +107,16 @@ def _by_document(docs: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
     pairs = np.column_stack([starts[at], starts[np.append(at[1:], len(docs)) - 1] - starts[at] + 1]) if len(at) else np.zeros((0, 2))
     heads = np.flatnonzero(np.diff(docs[at], prepend=docs[0] - 1)) if len(at) else at
     ends = pa.array(np.append(heads, len(at)) * 2, pa.int32())
-    return pa.RecordBatch.from_arrays([pa.array(docs[at][heads], pa.int64()), pa.ListArray.from_arrays(ends, pa.array(pairs.reshape(-1).astype(np.int32)))], ["doc", "runs"])
+    return pa.RecordBatch.from_arrays([pa.array(docs[at][heads], pa.int64()), pa.ListArray.from_arrays(ends, pa.array(pairs.reshape(-1).astype(np.int64)))], ["doc", "runs"])
 
 
-def starts_of(runs: list[int] | np.ndarray | None) -> np.ndarray:
-    """The ascending starts that pairs of first start and length stand for."""
+def starts_of(runs: list[int] | np.ndarray | None, base: int = 0) -> np.ndarray:
+    """The ascending starts, counted from ``base`` on, that pairs of first start and length stand for."""
     pairs = np.asarray(runs if runs is not None else [], np.int64).reshape(-1, 2)
     total = pairs[:, 1].sum()
     before = np.cumsum(pairs[:, 1]) - pairs[:, 1]
-    return np.unique(np.arange(total) + np.repeat(pairs[:, 0] - before, pairs[:, 1]))
+    starts = np.unique(np.arange(total) + np.repeat(pairs[:, 0] - before, pairs[:, 1])) - base
+    return starts[starts >= 0]
 
 
 _DEALT = "bucket int, settled boolean, prints binary, docs binary, starts binary"
@@ -129,7 +130,7 @@ def _deal(prints: np.ndarray, docs: np.ndarray, starts: np.ndarray, settled: boo
     bucket = bucket[order]
     edges = np.flatnonzero(np.diff(bucket, prepend=-1))
     columns = []
-    for values, kind in ((prints if not settled else prints[:0], np.uint64), (docs, np.int64), (starts, np.uint32)):
+    for values, kind in ((prints if not settled else prints[:0], np.uint64), (docs, np.int64), (starts, np.int64)):
         parts = np.split(values[order] if len(values) else values, edges[1:]) if len(values) else [values] * len(edges)
         columns.append(pa.array([_planes(p.astype(kind), size) for p in parts], pa.binary()))
     return pa.RecordBatch.from_arrays([pa.array(bucket[edges], pa.int32()), pa.array([settled] * len(edges), pa.bool_()), *columns], ["bucket", "settled", "prints", "docs", "starts"])
@@ -183,7 +184,7 @@ def _compare(dealt: DataFrame, stretch: Stretch, both: bool, buckets: int) -> Da
         settled = group.filter(group["settled"])
         group = group.filter(pc.invert(group["settled"]))
         prints = _unpack(group["prints"], np.uint64, ANCHOR_PRINT_BYTES if both else WINDOW_PRINT_BYTES)
-        docs, starts = _unpack(group["docs"], np.int64), _unpack(group["starts"], np.uint32)
+        docs, starts = _unpack(group["docs"], np.int64), _unpack(group["starts"], np.int64)
         order, first = _in_order(prints, docs, starts)
         docs, starts = docs[order], starts[order]
         found = _earlier(docs, starts, first, stretch.within)
@@ -191,25 +192,36 @@ def _compare(dealt: DataFrame, stretch: Stretch, both: bool, buckets: int) -> Da
         return pa.concat_tables([settled, pa.Table.from_batches([_deal(prints[:0], docs[found], starts[found], True, buckets)])])
 
     def gather(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_by_document(_unpack(group["docs"], np.int64), _unpack(group["starts"], np.uint32).astype(np.int64))])
+        return pa.Table.from_batches([_by_document(_unpack(group["docs"], np.int64), _unpack(group["starts"], np.int64))])
 
     # Entries are packed by bucket on both ways, so rows don't multiply with documents times buckets.
-    return dealt.groupBy("bucket").applyInArrow(judge, _DEALT).groupBy("bucket").applyInArrow(gather, "doc long, runs array<int>")
+    return dealt.groupBy("bucket").applyInArrow(judge, _DEALT).groupBy("bucket").applyInArrow(gather, "doc long, runs array<long>")
 
 
 def later_copies(texts: DataFrame) -> DataFrame:
-    """``doc`` of every text that equals one with a smaller id."""
+    """``doc`` and ``copied``, the hashes of its texts that equal one with a smaller id."""
     hashed = texts.where("doc IS NOT NULL").select("doc", F.md5("text").alias("hash"))
     first = hashed.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    return hashed.join(first, "hash").where("doc > first").select("doc", F.lit(True).alias("copy")).distinct()
+    return hashed.join(first, "hash").where("doc > first").groupBy("doc").agg(F.collect_set("hash").alias("copied"))
+
+
+def text_bases(texts: DataFrame) -> DataFrame:
+    """``doc`` and ``bases`` by hash, for ids with several texts: where each text but the first begins.
+
+    The texts of an id are laid end to end, by hash, so that a place tells which of them it is in.
+    """
+    hashed = texts.where("doc IS NOT NULL AND text IS NOT NULL").select("doc", F.md5("text").alias("hash"), F.octet_length("text").cast("long").alias("size")).distinct()
+    before = Window.partitionBy("doc").orderBy("hash").rowsBetween(Window.unboundedPreceding, -1)
+    return hashed.withColumn("base", F.sum("size").over(before)).where("base > 0").groupBy("doc").agg(F.map_from_entries(F.collect_list(F.struct("hash", "base"))).alias("bases"))
 
 
 def with_repeats(docs: DataFrame, stretch: Stretch, id_col: str, text_col: str) -> DataFrame:
-    """``doc`` (the id), ``text``, ``copy``, and ``runs``: pairs of first start and length of windows that stand earlier.
+    """``doc`` (the id), ``text``, ``copy``, ``base``, and ``runs``: pairs of first start and length of windows that stand earlier.
 
     ``copy`` is true for a text that equals an earlier one; then all its windows do, and ``runs`` is
     null. Documents are ordered by their integer id. A document without an id takes no part. Rows
-    with one id are the same document; none of them is earlier than another.
+    with one id are the same document: equal ones count once, different texts follow each other.
+    ``runs`` are those of the whole document, in which the row's text begins at ``base``.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
@@ -220,7 +232,7 @@ def with_repeats(docs: DataFrame, stretch: Stretch, id_col: str, text_col: str)
             found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
             batch = batch.filter(pc.and_(pc.is_valid(batch["doc"]), pc.is_null(batch["copy"])))
             batch = batch if both else batch.filter(pc.is_valid(batch["runs"]))
-            ids = batch["doc"].to_numpy(zero_copy_only=False)
+            ids, bases = (batch[c].to_numpy(zero_copy_only=False) for c in ("doc", "base"))
             for block in blocks(batch["text"]):
                 runs, offsets = stretch.units(block)
                 starts, places, leads = stretch.anchors(runs, offsets)
@@ -230,15 +242,20 @@ def with_repeats(docs: DataFrame, stretch: Stretch, id_col: str, text_col: str)
                 else:
                     repeated = np.zeros(offsets[-1] + 1, bool)
                     for k in range(block.n_docs):
-                        repeated[offsets[k] + starts_of(batch["runs"][block.first + k].values.to_numpy())] = True
+                        known = starts_of(batch["runs"][block.first + k].values.to_numpy(), bases[block.first + k])
+                        repeated[offsets[k] + known[known < offsets[k + 1] - offsets[k]]] = True
                     starts = starts[repeated[places]]
                     prints = runs.of(starts, starts + stretch.window)
                 of = np.searchsorted(offsets, starts, "right") - 1
-                found.append((prints, ids[block.first + of].astype(np.int64), starts - offsets[of]))
+                found.append((prints, ids[block.first + of].astype(np.int64), starts - offsets[of] + bases[block.first + of]))
             yield from _settle(found, stretch, both, buckets)
 
     # All three joins start from the same shuffle of the texts.
-    marked = texts.join(later_copies(texts), "doc", "left")
+    marked = (
+        texts.join(later_copies(texts).join(text_bases(texts), "doc", "full"), "doc", "left")
+        .withColumns({"copy": F.when(F.array_contains("copied", F.md5("text")), True), "base": F.coalesce(F.col("bases")[F.md5("text")], F.lit(0).cast("long"))})
+        .drop("copied", "bases")
+    )
     first = _compare(marked.mapInArrow(lambda batches: entries(batches, True), _DEALT), stretch, True, buckets)
     second = _compare(marked.join(first, "doc", "left").mapInArrow(lambda batches: entries(batches, False), _DEALT), stretch, False, buckets)
     return marked.join(second, "doc", "left")

@@ -22,13 +22,13 @@ PREFIX_WORDS = 5
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
-    """``id_col``, ``text_col`` without repeated passages, ``n_words`` before, and ``n_removed`` of them.
+    """``id_col``, ``text_col`` without repeated passages, ``n_words`` before, ``n_removed`` of them, and ``md5`` of the text before.
 
     A word goes if it lies in a window of ``window`` words that also starts earlier: in a document
     with a smaller id, or before in the same one. All windows are judged on the input. A word goes
     with the white space before it; all else stays as it is. One row per input row; null texts
     stay null. Documents without an id are left whole, and rows with one id count as the same
-    document. Other columns are ignored.
+    document: equal rows once, different texts one after the other. Other columns are ignored.
     """
     found = with_repeats(docs, Stretch(window, min(PREFIX_WORDS, window), words=True, within=True), id_col, text_col)
 
@@ -42,7 +42,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 gone = (copy & (words.counts >= window))[words.docs]
                 for k in np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False)):
                     first, n = words.offsets[k], words.counts[k]
-                    starts = starts_of(runs[k].values.to_numpy())
+                    starts = starts_of(runs[k].values.to_numpy(), batch["base"][block.first + k].as_py())
                     gone[first : first + n] = covered(starts[starts + window <= n], window, n)
                 # A word and the white space before it, back to the word before or the text's start.
                 before = np.maximum(np.concatenate([[0], words.ends[:-1]])[: len(words)], block.offsets[words.docs])
@@ -55,7 +55,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 n_words.append(words.counts)
                 n_removed.append(np.bincount(words.docs[gone], minlength=block.n_docs))
             text = pa.array(texts, pa.binary(), mask=batch["text"].is_null().to_numpy(zero_copy_only=False)).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([batch["doc"], text, pa.array(np.concatenate(n_words)), pa.array(np.concatenate(n_removed))], ["doc", "text", "n_words", "n_removed"])
+            yield pa.RecordBatch.from_arrays([batch["doc"], text, pa.array(np.concatenate(n_words)), pa.array(np.concatenate(n_removed)), batch["md5"]], ["doc", "text", "n_words", "n_removed", "md5"])
 
-    kept = found.mapInArrow(run, "doc long, text string, n_words long, n_removed long")
-    return kept.select(F.col("doc").cast(docs.schema[id_col].dataType).alias(id_col), F.col("text").alias(text_col), "n_words", "n_removed")
+    kept = found.withColumn("md5", F.md5("text")).mapInArrow(run, "doc long, text string, n_words long, n_removed long, md5 string")
+    return kept.select(F.col("doc").cast(docs.schema[id_col].dataType).alias(id_col), F.col("text").alias(text_col), "n_words", "n_removed", "md5")

@@ -42,7 +42,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 gone = np.repeat(copy & (sizes >= window), sizes)
                 for k in np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False)):
                     first, last = block.offsets[k : k + 2]
-                    starts = starts_of(runs[k].values.to_numpy())
+                    starts = starts_of(runs[k].values.to_numpy(), batch["base"][block.first + k].as_py())
                     gone[first:last] = covered(starts[starts + window <= last - first], window, last - first)
                 spans, _ = block.spans(gone)
                 data, ends = block.data[~gone].tobytes(), np.concatenate([[0], np.cumsum(~gone)])[block.offsets]

@@ -68,3 +68,9 @@ def test_signatures_estimate_weighted_similarity():
         s = neardup.signatures(np.repeat([0, 1], 3), np.tile(elements, 2), np.concatenate([one, two]), 2)
         rows.append((s[0] == s[1]).mean())
     assert np.mean(rows) == pytest.approx(np.minimum(one, two).sum() / np.maximum(one, two).sum(), abs=0.03)
+
+
+def test_one_of_equal_rows_stays(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (1, "d e f"), (2, "g h")]
+    kept = neardup.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted(set(rows))

@@ -8,9 +8,15 @@ import corpus_pipeline
 
 from .odd import ODD_TEXTS, documents, words
 
-pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 
+def test_rows_with_one_id_keep_their_texts(spark, tmp_path):
+    rows = [(1, words(80, 40)), (1, words(81, 50))]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    got = corpus_pipeline.repeated_passages(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == sorted(rows)
 
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_stages(spark, tmp_path):
     passage, leak = words(70, 60), words(71, 30)
     good = [words(100 + i, 120) for i in range(60)]

@@ -78,3 +78,16 @@ def test_repeated_and_missing_ids(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in remove_repeated_passages(docs).collect()) == [(0, 0), (1, 0), (1, 0), (2, 40)]
     assert sorted((r.doc_id or 0, r.n_spans) for r in remove_repeated_bytes(docs).collect()) == [(0, 0), (1, 0), (1, 0), (2, 1)]
     assert remove_repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_different_texts_under_one_id(spark):
+    first, own, short = words(51, 60), words(52, 90), words(53, 25)
+    rows = [(1, first), (2, first), (2, own), (2, short), (3, own + " " + short)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.n_words): r.n_removed for r in remove_repeated_passages(docs).collect()}
+    assert got == {(1, 60): 0, (2, 60): 60, (2, 90): 0, (2, 25): 0, (3, 115): 115}
+    sizes = {(i, len(t)): t for i, t in rows}
+    for r in remove_repeated_bytes(docs).collect():
+        text = sizes[r.doc_id, r.n_bytes]
+        if r.doc_id < 3:
+            assert bytes(r.kept) == (b"" if (r.doc_id, text) == (2, first) else text.encode())
