@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedflow.llm import bpe, decontaminate, licenses, neardup, quality, substrings, suffixes, tokencounts, toxicity, urls
+from feedflow.llm import alignment, bpe, decontaminate, licenses, neardup, quality, substrings, suffixes, tokencounts, topk, toxicity, urls
 
 #: Longest text, in tokens, that a training example can hold.
 CONTEXT_TOKENS = 2048
@@ -120,3 +120,18 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     files = docs.select("doc_id", "text", F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string")).alias("path"))
     found = licenses.scan(files)
     return found.withColumn("doc_id", F.regexp_extract("path", r"[^/]*$", 0).cast("long")).select("doc_id", "license", "found_in", "cosine", "licensed_directory")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, for judging approximate indexes."""
+    vectors = table(spark, folder, "embeddings")
+    return topk.nearest(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, with a digest of the groups."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    aligned = alignment.align(table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") != "", F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    found = alignment.with_link_counts(aligned.withColumn("groups", digest), files[1])
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
