@@ -107,7 +107,7 @@ class Side:
 
     def spelled(self) -> list[bytes]:
         """The joined bytes of each document's tokens."""
-        data = b"".join(self.vocabulary.tokens.take(pa.array(self.ids)).to_pylist())
+        data = (self.vocabulary.tokens.take(pa.array(self.ids)).buffers()[2] or pa.py_buffer(b"")).to_pybytes()
         at = np.concatenate([[0], self.ends])[self.offsets]
         return [data[a:b] for a, b in zip(at[:-1], at[1:])]
 
