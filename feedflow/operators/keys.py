@@ -31,7 +31,8 @@ def dense_ranks(
 
     ``counters`` maps an output column to a boolean condition: the column
     numbers the rows meeting the condition (NULL on the others). With no
-    counters, a single ``rank`` column numbers every row.
+    counters, a single ``rank`` column numbers every row. ``df`` is evaluated twice:
+    first with its key columns alone, to count buckets, then in full.
     """
     counters = counters or {"rank": F.lit(True)}
     bucket = F.floor(F.col(seq_col) / F.lit(bucket_lines)).cast("long")
@@ -39,20 +40,12 @@ def dense_ranks(
     for name, cond in counters.items():
         flagged = flagged.withColumn(f"_is_{name}", F.coalesce(cond, F.lit(False)).cast("long"))
 
+    counts = flagged.groupBy(group_col, "_bucket").agg(
+        *[F.sum(f"_is_{name}").alias(f"_n_{name}") for name in counters]
+    )
     # The bucket table has one row per bucket of lines: small next to the feed.
     before = Window.orderBy(group_col, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy(group_col, "_bucket").orderBy(seq_col, *tie_cols)
-    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = flagged
-    for name in counters:
-        numbered = numbered.withColumn(f"_in_{name}", F.sum(f"_is_{name}").over(running))
-    # Materialise once: the counts and the numbering both read this result,
-    # so the upstream plan is not evaluated twice, and lineage is cut.
     ensure_checkpoint_dir(df.sparkSession)
-    numbered = numbered.checkpoint()
-    counts = numbered.groupBy(group_col, "_bucket").agg(
-        *[F.sum(f"_is_{name}").alias(f"_n_{name}") for name in counters]
-    )
     offsets = counts.select(
         group_col,
         "_bucket",
@@ -60,7 +53,12 @@ def dense_ranks(
             F.coalesce(F.sum(f"_n_{name}").over(before), F.lit(0)).alias(f"_off_{name}")
             for name in counters
         ],
-    )
+    ).checkpoint()
+    inside = Window.partitionBy(group_col, "_bucket").orderBy(seq_col, *tie_cols)
+    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = flagged
+    for name in counters:
+        numbered = numbered.withColumn(f"_in_{name}", F.sum(f"_is_{name}").over(running))
 
     joined = numbered.join(offsets, [group_col, "_bucket"], "inner")
     for name in counters:

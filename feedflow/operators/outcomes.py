@@ -18,6 +18,8 @@ window over the pair, so no task ever sorts a whole hot group.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -168,6 +170,7 @@ def classify(
     history: DataFrame,
     keep: tuple[str, ...],
     carry: tuple[str, ...] | None = None,
+    resolve: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Outcome per data line and matched pair.
 
@@ -175,6 +178,8 @@ def classify(
     names its columns to carry through (file_path and line_no at least).
     Output: the carried columns, vaccine_id, location_id, the cleansed typed
     values (or those in ``carry``), ``id_status``, ``dup_conflict`` and ``outcome``.
+    ``resolve`` may give an ``individual_id`` to rows that passed all checks but the last and came
+    without one; they can then be duplicates too.
     """
     expanded = pre_classify(split, spec, vaccine_index, site_index, keep, carry)
     valid_id = F.col("id_status") == "valid"
@@ -183,7 +188,8 @@ def classify(
     known = known.withColumn(
         "_pre", F.when(unknown, F.lit("unknown_individual")).otherwise(F.col("_pre"))
     )
-    candidate = F.col("_pre").isNull() & valid_id
+    known = resolve(known) if resolve else known
+    candidate = F.col("_pre").isNull() & (F.col("individual_id").isNotNull() if resolve else valid_id)
     checked = check_duplicates(known, history, candidate, spec.record_key)
     outcome = F.coalesce(
         F.col("_pre"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.operators import keys, lines, lookup, manifest, outcomes
@@ -189,21 +189,23 @@ class FeedRun:
         return new_people_rows(self.keyed, self.spec)
 
 
-def key_rows(accepted: DataFrame, people_base, silver_offset=0, new_offset=0) -> DataFrame:
-    """Dense silver ids, and new person ids for rows without one, in outcome order.
+def key_rows(rows: DataFrame, people_base, silver_offset=0) -> DataFrame:
+    """Dense silver ids for accepted rows, and new person ids for those without one, in outcome order.
 
-    ``people_base`` is the largest existing person id; the offsets continue
-    numbering after earlier promotion batches of the same run.
+    ``people_base`` is the largest existing person id; silver ids go on after ``silver_offset``.
+    Rejected rows get neither.
     """
+    accepted = F.col("outcome") == "accepted"
     ranked = keys.dense_ranks(
-        accepted,
+        rows,
         "file_path",
         "line_no",
         tie_cols=("vaccine_id", "location_id"),
-        counters={"silver_id": F.lit(True), "_new_rank": F.col("id_status") == "none"},
+        counters={"silver_id": accepted, "_new_rank": accepted & (F.col("id_status") == "none")},
     )
-    return ranked.withColumn("silver_id", F.col("silver_id") + F.lit(silver_offset)).withColumn(
-        "new_individual_id", people_base + F.lit(new_offset) + F.col("_new_rank")
+    new_id = people_base + F.col("_new_rank")
+    return ranked.withColumns(
+        {"silver_id": F.col("silver_id") + F.lit(silver_offset), "new_individual_id": new_id, "creates_person": new_id.isNotNull()}
     ).drop("_new_rank")
 
 
@@ -231,7 +233,7 @@ def silver_rows(keyed: DataFrame, spec: FeedSpec, extra: tuple[str, ...] = ()) -
     )
 
 
-def record_rows(keyed: DataFrame) -> DataFrame:
+def record_rows(keyed: DataFrame, *extra: Column) -> DataFrame:
     """Gold vaccination records: supplied or new person id, vaccine, date, site, dose."""
     return keyed.select(
         F.coalesce("individual_id", "new_individual_id").alias("individual_id"),
@@ -239,11 +241,12 @@ def record_rows(keyed: DataFrame) -> DataFrame:
         "vaccination_date",
         F.col("location_id").cast("short"),
         "dose_number",
+        *extra,
     )
 
 
-def new_people_rows(keyed: DataFrame, spec: FeedSpec) -> DataFrame:
-    """One new gold person per accepted row without a supplied id."""
-    return keyed.where(F.col("new_individual_id").isNotNull()).select(
-        F.col("new_individual_id").alias("individual_id"), *person_columns(spec)
+def new_people_rows(keyed: DataFrame, spec: FeedSpec, *extra: Column) -> DataFrame:
+    """One new gold person per accepted row that creates one."""
+    return keyed.where("creates_person").select(
+        F.col("new_individual_id").alias("individual_id"), *person_columns(spec), *extra
     )

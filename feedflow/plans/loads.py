@@ -1,13 +1,14 @@
 """Load jobs: landing files through bronze, silver and gold, with rejects, audit and archive.
 
-``load_files`` is the engine behind the daily load (all pending files, one
-run), the single-file load and the strict load. It writes, in this order and
-each into the run's own folders: start events, bronze, staged events, silver,
-new people, records, rejects, completion events, the raw archive, and last
-the run's closing marker. Nothing of a run is visible before it closes, and a
-retry is a new run, so a crash at any point followed by a retry ends in the
-same tables as one clean run. Running the job again over
-the tables it wrote finds nothing pending and writes nothing.
+``load_files`` is the engine behind the daily load (all pending files, one run) and the
+single-file load. It writes, each into the run's own folders: start events, bronze, and the judged
+rows: every staged row with its outcome and ids, decided once for the whole run. Promotion then only
+copies ranges of judged rows to silver, people, records and rejects, and marks each range that is done.
+Last come the raw archive and the run's closing marker. Nothing of a run is visible before it closes.
+
+A run that stopped while it promoted is finished by ``resume_load``; one that stopped earlier is
+retried by the next load as a run of its own. Both end in the same tables as one clean run. Running the
+job again over the tables it wrote finds nothing pending and writes nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from feedflow.operators import lines as line_ops
 from feedflow.operators import manifest, outcomes
+from feedflow.operators.matching import resolve_people
 from feedflow.plans.context import (
     LINE_KEEP,
     FeedRun,
@@ -29,8 +31,8 @@ from feedflow.plans.context import (
     record_rows,
     silver_rows,
 )
-from feedflow.sources.store import LOAD_LOG_COLUMNS, STEP_SEQ, TableStore, fresh_root
-from feedflow.sources.tables import read_tables
+from feedflow.sources.store import LOAD_LOG_COLUMNS, OF_LOAD, STEP_SEQ, TableStore, fresh_root
+from feedflow.sources.tables import FeedTables, read_tables
 from feedflow.spec import VACCINATION_FEED, FeedSpec
 
 Clock = Callable[[], dt.datetime]
@@ -54,63 +56,80 @@ def _events(files: DataFrame, step: str, at: dt.datetime, **cols) -> DataFrame:
     )
 
 
-def bronze_as_split(bronze: DataFrame, spec: FeedSpec) -> DataFrame:
+def bronze_as_split(bronze: DataFrame, spec: FeedSpec, *extra: str) -> DataFrame:
     """Stored bronze rows in the shape the classifier reads (fields array, width)."""
     return bronze.select(
+        *extra,
+        "row_number",
         *LINE_KEEP,
         F.lit(spec.n_fields).alias("n_fields"),
         F.array(*[F.col(c) for c in spec.field_names]).alias("fields"),
     )
 
 
+def judge(store: TableStore, run: FeedRun, bronze: DataFrame, match_people: bool = False) -> DataFrame:
+    """Staged rows by lookup pair, each with its outcome and the ids it gets.
+
+    With ``match_people``, rows without a person id are matched to known people by their details.
+    """
+    last_id = store.last_individual_id()
+    rows = outcomes.classify(
+        bronze_as_split(bronze, run.spec),
+        run.spec,
+        run.vaccine_index,
+        run.site_index,
+        run.people,
+        run.history,
+        ("row_number", *LINE_KEEP),
+        resolve=(lambda known: resolve_people(known, run.people, last_id)) if match_people else None,
+    )
+    if not match_people:
+        return key_rows(rows, F.lit(last_id), store.last_silver_id())
+    created = F.when(F.col("id_source") == "new", F.col("individual_id"))
+    keyed = key_rows(rows.withColumn("_creates", F.col("creates_person")), F.lit(last_id), store.last_silver_id())
+    return keyed.withColumns(
+        {"new_individual_id": created, "individual_id": F.when(created.isNull(), F.col("individual_id")), "creates_person": F.col("_creates")}
+    ).drop("_creates")
+
+
 def promote(
-    run: FeedRun,
-    bronze: DataFrame,
-    people: DataFrame,
-    history: DataFrame,
-    batch_size: int | None = None,
-    all_people: DataFrame | None = None,
-    last_silver_id: int = 0,
-) -> list[tuple[DataFrame, DataFrame]]:
-    """Classify staged rows and key the accepted ones, optionally in row-number batches.
-
-    Returns one (outcomes, keyed accepted rows) pair per batch. Batches are
-    consecutive row-number ranges, so the (file_path, line_no) order is kept;
-    each batch judges duplicates against history plus the records accepted by
-    earlier batches and continues the earlier batches' numbering, so the
-    result does not depend on the batch size. Silver ids go on after
-    ``last_silver_id``.
+    store: TableStore, run_id: int, spec: FeedSpec = VACCINATION_FEED, batch_size: int | None = None, until: int | None = None
+) -> None:
+    """Copy the run's judged rows to silver, people, records and rejects, from where it stopped.
+
+    Rows go in row-number order, ``batch_size`` at a time (default: all at once), up to row
+    ``until``. A batch counts once its mark is written; one that stopped before is written anew.
     """
-    spec = run.spec
-    base_people = manifest.max_id(all_people if all_people is not None else people, "individual_id")
-    if batch_size is None:
-        ranges = [None]
-    else:
-        top = bronze.agg(F.coalesce(F.max("row_number"), F.lit(0))).first()[0]
-        ranges = [(lo, lo + batch_size - 1) for lo in range(1, int(top) + 1, batch_size)] or [None]
-    done: list[tuple[DataFrame, DataFrame]] = []
-    silver_offset, new_offset = last_silver_id, 0
-    seen = history
-    for rng in ranges:
-        part = bronze if rng is None else bronze.where(F.col("row_number").between(*rng))
-        classified = outcomes.classify(
-            bronze_as_split(part, spec), spec, run.vaccine_index, run.site_index, people, seen, LINE_KEEP
-        ).checkpoint()
-        accepted = classified.where(F.col("outcome") == "accepted")
-        keyed = key_rows(accepted, base_people, silver_offset, new_offset)
-        counts = keyed.agg(
-            F.count(F.lit(1)).alias("n"), F.sum((F.col("id_status") == "none").cast("long")).alias("m")
-        ).first()
-        silver_offset += int(counts["n"] or 0)
-        new_offset += int(counts["m"] or 0)
-        seen = seen.unionByName(record_rows(keyed.where(F.col("individual_id").isNotNull())))
-        done.append((classified, keyed))
-    return done
-
-
-def _archive_rows(run: FeedRun, files: DataFrame) -> DataFrame:
+    judged = store.of_run("judged", run_id)
+    last = int(store.of_run("bronze", run_id).agg(F.max("row_number")).first()[0] or 0)
+    last = last if until is None else min(until, last)
+    number, done = store.finished_batches(run_id)
+    while done < last or number == 0:
+        number += 1
+        upto = last if batch_size is None else min(done + batch_size, last)
+        write_outcomes(store, run_id, judged.where(F.col("row_number").between(done + 1, upto)), spec, number)
+        store.finish_batch(run_id, number, upto)
+        done = upto
+
+
+def write_outcomes(store: TableStore, run_id: int, judged: DataFrame, spec: FeedSpec, batch: int) -> None:
+    """Write accepted rows to silver and gold, and the others to the rejects."""
+    accepted, load = judged.where(F.col("outcome") == "accepted"), F.col("load_id").alias(OF_LOAD)
+    store.write("silver", run_id, _silver_with_lineage(accepted, spec), batch=str(batch))
+    store.write("individuals", run_id, new_people_rows(accepted, spec, load), batch=str(batch))
+    store.write("records", run_id, record_rows(accepted, load), batch=str(batch))
+    store.write("rejects", run_id, _rejects(judged), batch=str(batch))
+
+
+def waiting_rows(store: TableStore, run_id: int) -> DataFrame:
+    """Staged rows of a run that no finished batch has promoted."""
+    _, done = store.finished_batches(run_id)
+    return store.of_run("bronze", run_id).where(F.col("row_number") > done)
+
+
+def _archive_rows(tables: FeedTables, files: DataFrame) -> DataFrame:
     """Every line of each handled file, header included; a zero-byte file as one empty row."""
-    lines = run.tables.lines_in(files).join(
+    lines = tables.lines_in(files).join(
         files.select("file_path", "file_size", "modified_at"), "file_path"
     )
     empty = files.where(F.col("file_size") == 0).select(
@@ -160,11 +179,11 @@ def only_skipped(store: TableStore, skipped: DataFrame, at: dt.datetime) -> Data
     return store.spark.createDataFrame([], store.load_log().schema).select(*LOAD_LOG_COLUMNS)
 
 
-def archive(store: TableStore, run_id: int, run: FeedRun, handled: DataFrame) -> None:
+def archive(store: TableStore, run_id: int, handled: DataFrame) -> None:
     """Keep the lines of the handled files, and one row per file; versions kept before are left out."""
     version = ["file_path", "file_size", "modified_at"]
     fresh = handled.join(store.archived_versions(), version, "left_anti")
-    store.write("raw_archive", run_id, _archive_rows(run, fresh))
+    store.write("raw_archive", run_id, _archive_rows(store.base, fresh))
     store.write("archived_files", run_id, fresh.select(*version))
 
 
@@ -183,18 +202,34 @@ def load_files(
     batch_size: int | None = None,
     only_waiting: bool = False,
     known_people: DataFrame | None = None,
+    match_people: bool = False,
 ) -> DataFrame:
     """Load ``files`` (default: every pending file) as one quarantine run; its load-log rows.
 
     ``only_waiting`` keeps just the given files that are admitted and not yet
     consumed or archived (for replayed stream batches). ``known_people``
-    replaces the people that supplied ids are checked against.
+    replaces the people that supplied ids are checked against. ``match_people``
+    looks for rows without a person id among known people first.
+    """
+    run_id, log = stage_files(store, spec, files, clock, only_waiting, known_people, match_people)
+    return log if run_id is None else resume_load(store, run_id, spec, clock, batch_size)
+
+
+def stage_files(
+    store: TableStore,
+    spec: FeedSpec = VACCINATION_FEED,
+    files: DataFrame | None = None,
+    clock: Clock = utc_now,
+    only_waiting: bool = False,
+    known_people: DataFrame | None = None,
+    match_people: bool = False,
+) -> tuple[int | None, DataFrame | None]:
+    """Stage and judge files (see ``load_files``), ready for promotion: the open run's id.
+
+    With nothing to load there is no run, but an empty load log.
     """
-    tables = store.base
     log = store.load_log()
-    people = store.individuals() if known_people is None else known_people
-    history = store.records()
-    probe = FeedRun(tables, spec, load_log=log)
+    probe = FeedRun(store.base, spec, load_log=log)
     if files is None:
         chosen = _pending(store, probe, log)
     elif only_waiting:
@@ -205,50 +240,64 @@ def load_files(
         )
     else:
         chosen = files
-    run = FeedRun(tables, spec, pending_override=chosen, people=people, history=history, load_log=log)
+    people = store.individuals() if known_people is None else known_people
+    run = FeedRun(store.base, spec, pending_override=chosen, people=people, history=store.records(), load_log=log)
     handled = run.pending_small
     skipped = newly_skipped(store, probe)
     if handled.isEmpty():
-        return only_skipped(store, skipped, clock())
+        return None, only_skipped(store, skipped, clock())
 
     run_id = store.open_run("quarantine")
-    started = clock()
-    record_skipped(store, run_id, skipped, started)
-    store.write("load_events", run_id, _events(handled, "started", started), step="started")
+    stage(store, run_id, run, skipped, clock)
+    store.write("rejects", run_id, not_staged_rejects(run), batch="0")
+    store.write("judged", run_id, judge(store, run, store.of_run("bronze", run_id), match_people))
+    store.mark_judged(run_id, "quarantine")
+    return run_id, None
 
+
+def stage(store: TableStore, run_id: int, run: FeedRun, skipped: DataFrame, clock: Clock) -> None:
+    """Write the run's files, its bronze rows, and the events up to that step."""
+    handled = run.pending_small
+    record_skipped(store, run_id, skipped, clock())
+    store.write("load_events", run_id, _events(handled, "started", clock()), step="started")
+    store.write("handled_files", run_id, handled)
     store.write("bronze", run_id, run.staged_ranked)
-    bronze = store.spark.read.parquet(store.path("bronze", run_id))
-    per_file = bronze.groupBy("load_id").agg(F.count(F.lit(1)).cast("int").alias("_n"))
+    per_file = store.of_run("bronze", run_id).groupBy("load_id").agg(F.count(F.lit(1)).cast("int").alias("_n"))
     staged_files = handled.join(per_file, "load_id", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
-    store.write(
-        "load_events", run_id, _events(staged_files, "staged", started, rows_staged=F.col("_n")), step="staged"
-    )
+    store.write("load_events", run_id, _events(staged_files, "staged", clock(), rows_staged=F.col("_n")), step="staged")
 
-    batches = promote(run, bronze, people, history, batch_size, store.individuals(), store.last_silver_id())
-    for k, (classified, keyed) in enumerate(batches, start=1):
-        part = {"batch": str(k)}
-        store.write("silver", run_id, _silver_with_lineage(keyed, spec), **part)
-        store.write("individuals", run_id, new_people_rows(keyed, spec), **part)
-        store.write("records", run_id, record_rows(keyed), **part)
-        store.write("rejects", run_id, _rejects(classified), **part)
-    store.write("rejects", run_id, not_staged_rejects(run), batch="0")
 
-    ended = clock()
-    store.write("load_events", run_id, _events(handled, "promoted", ended), step="promoted")
-    store.write("load_events", run_id, _events(handled, "complete", ended), step="complete")
-    archive(store, run_id, run, handled)
-    store.close_run(run_id, "quarantine")
-    return store.load_log().join(handled.select("load_id"), "load_id", "left_semi")
+def resume_load(
+    store: TableStore, run_id: int, spec: FeedSpec = VACCINATION_FEED, clock: Clock = utc_now, batch_size: int | None = None
+) -> DataFrame:
+    """Promote what still waits of a judged run, archive its files and close it; its load-log rows.
+
+    A closed run stays as it is. A run can't be resumed once a later one has closed, as both would
+    have given out the same ids; its files are then still pending, and the next load takes them.
+    """
+    if not store.has_state(run_id, "closed"):
+        if not store.has_state(run_id, "judged"):
+            raise ValueError(f"run {run_id} stopped before its rows were judged; load its files again")
+        if (store.last_closed_run() or 0) > run_id:
+            raise ValueError(f"a later run than {run_id} has closed; load its files again")
+        handled = store.of_run("handled_files", run_id)
+        promote(store, run_id, spec, batch_size)
+        store.write("load_events", run_id, _events(handled, "promoted", clock()), step="promoted")
+        archive(store, run_id, handled)
+        store.write("load_events", run_id, _events(handled, "complete", clock()), step="complete")
+        store.close_run(run_id, "quarantine")
+    return store.load_log().join(store.of_run("handled_files", run_id).select("load_id"), "load_id", "left_semi")
 
 
 def _silver_with_lineage(keyed: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Silver rows plus the load they came from and the person whose gold record they made."""
+    """Silver rows plus the load they came from, the person whose gold record they made, and how it was found."""
     person = F.coalesce("individual_id", "new_individual_id")
-    return silver_rows(keyed.withColumn("record_individual_id", person), spec, extra=LINEAGE)
+    source = F.col("id_source") if "id_source" in keyed.columns else F.when(F.col("individual_id").isNull(), "new").otherwise("supplied")
+    return silver_rows(keyed.withColumns({"record_individual_id": person, "id_source": source}), spec, extra=LINEAGE)
 
 
 #: What silver keeps besides its own columns.
-LINEAGE = ("load_id", "provider", "record_individual_id")
+LINEAGE = ("load_id", "provider", "record_individual_id", "id_source")
 
 
 def not_staged_rejects(run: FeedRun) -> DataFrame:
@@ -414,12 +463,15 @@ def silver_lineage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def pending_bronze_rows(spark: SparkSession, root: str, last_promoted: int | None = None) -> DataFrame:
-    """Staged rows that still wait after a promotion that stopped behind row ``last_promoted`` (default: half-way)."""
-    bronze = stage_bronze(spark, root)
-    if last_promoted is None:
-        last_promoted = bronze.count() // 2
-    return bronze.where(F.col("row_number") > last_promoted).select("row_number", "load_id", "file_path", "line_no")
+def feed_load_with_person_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Records of today's load when rows without a person id are matched to known people first.
+
+    ``id_source`` tells whether the person was ``supplied``, ``matched`` or is ``new``.
+    """
+    store = new_store(spark, root)
+    load_files(store, match_people=True)
+    columns = ["vaccine_id", "vaccination_date", "location_id", "dose_number", "id_source"]
+    return _run_table(store, "silver").select(F.col("record_individual_id").alias("individual_id"), *columns)
 
 
 def feed_load_keeping_all_doses(

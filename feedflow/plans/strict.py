@@ -19,19 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedflow.operators import keys, manifest, outcomes
-from feedflow.plans.context import LINE_KEEP, FeedRun, key_rows, new_people_rows, record_rows
-from feedflow.plans.loads import (
-    _events,
-    _pending,
-    _rejects,
-    _silver_with_lineage,
-    archive,
-    new_store,
-    newly_skipped,
-    only_skipped,
-    record_skipped,
-    utc_now,
-)
+from feedflow.plans.context import LINE_KEEP, FeedRun, key_rows
+from feedflow.plans.loads import _events, _pending, archive, new_store, newly_skipped, only_skipped, stage, utc_now, write_outcomes
 from feedflow.sources.store import TableStore
 from feedflow.spec import VACCINATION_FEED, FeedSpec
 
@@ -72,7 +61,7 @@ def strict_outcomes(run: FeedRun, people: DataFrame, history: DataFrame) -> tupl
     all_before = _files_before(new_counts, files, "_new")
     ranked_new = ranked_new.join(all_before, "load_id").withColumn(
         "_rank_in_file", F.col("rank") - F.col("_before")
-    ).select("load_id", "vaccine_id", "_rank_in_file")
+    ).select("load_id", "vaccine_id", "_rank_in_file").checkpoint()
 
     people_ids = people.select("individual_id", F.lit(True).alias("_base_known")).dropDuplicates(
         ["individual_id"]
@@ -164,26 +153,14 @@ def strict_load(store: TableStore, spec: FeedSpec = VACCINATION_FEED, clock=utc_
     if handled.isEmpty():
         return only_skipped(store, skipped, clock())
     run_id = store.open_run("strict")
-    started = clock()
-    record_skipped(store, run_id, skipped, started)
-    store.write("load_events", run_id, _events(handled, "started", started), step="started")
-    store.write("bronze", run_id, run.staged_ranked)
-    bronze = store.spark.read.parquet(store.path("bronze", run_id))
-    per_file = bronze.groupBy("load_id").agg(F.count(F.lit(1)).cast("int").alias("_n"))
-    staged_files = handled.join(per_file, "load_id", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
-    store.write(
-        "load_events", run_id, _events(staged_files, "staged", started, rows_staged=F.col("_n")), step="staged"
-    )
+    stage(store, run_id, run, skipped, clock)
 
     rows, ok = strict_outcomes(run, people, history)
-    loaded = rows.join(ok, "load_id", "left_semi")
-    keyed = key_rows(
-        loaded.where(F.col("outcome") == "accepted"), manifest.max_id(people, "individual_id"), store.last_silver_id()
-    )
-    store.write("silver", run_id, _silver_with_lineage(keyed, spec), batch="1")
-    store.write("individuals", run_id, new_people_rows(keyed, spec), batch="1")
-    store.write("records", run_id, record_rows(keyed), batch="1")
-    store.write("rejects", run_id, _rejects(rows), batch="1")
+    # What a failing file would have loaded stays out; its rejects are kept.
+    loaded = rows.join(ok, "load_id", "left_semi").where("outcome = 'accepted'").unionByName(rows.where("outcome <> 'accepted'"))
+    judged = key_rows(loaded, F.lit(store.last_individual_id()), store.last_silver_id())
+    store.write("judged", run_id, judged)
+    write_outcomes(store, run_id, store.of_run("judged", run_id), spec, 1)
 
     ended = clock()
     fatal = rows.where(F.col("outcome").isin(*sorted(spec.fatal_reasons)))
@@ -200,8 +177,8 @@ def strict_load(store: TableStore, spec: FeedSpec = VACCINATION_FEED, clock=utc_
         step="failed",
     )
     store.write("load_events", run_id, _events(good, "promoted", ended), step="promoted")
-    store.write("load_events", run_id, _events(good, "complete", ended), step="complete")
-    archive(store, run_id, run, handled)
+    archive(store, run_id, handled)
+    store.write("load_events", run_id, _events(good, "complete", clock()), step="complete")
     store.close_run(run_id, "strict")
     return store.load_log().join(handled.select("load_id"), "load_id", "left_semi")
 
@@ -218,6 +195,8 @@ def load_events_timeline(spark: SparkSession, root: str) -> DataFrame:
     columns = ["file_path", "step", "load_id", "provider", "event_at", "rows_staged", "message"]
     steps = store.events().withColumn("event_at", F.col("at")).withColumn("rows_staged", F.when(F.col("step") == "staged", F.col("rows_staged")))
     skipped = store.table("skipped_files")
+    if skipped is None:
+        return steps.select(*columns)
     feed_files = manifest.discover_files(store.base.files, VACCINATION_FEED).where("NOT admitted").select("file_path")
     return steps.select(*columns).unionByName(
         skipped.join(feed_files, "file_path", "left_semi").select(

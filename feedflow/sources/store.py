@@ -2,16 +2,21 @@
 
 Layout under one root folder (shared by all executors)::
 
-    <table>/run_id=<N>/...          bronze, silver, individuals, records,
+    <table>/run_id=<N>/...          bronze, judged, silver, individuals, records,
                                     rejects, raw_archive, archived_files
+    batches/run_id=<N>/number=<K>/  a mark for each batch of staged rows that is fully promoted
     load_events/run_id=<N>/step=<s>/  audit events, one folder per step
     runs/run_id=<N>/state=<s>/      'open' when a run starts, 'closed' at its end
 
 A run writes each of its tables into its own ``run_id=N`` folder, and its
 closing marker last. Readers and id bases only see closed runs, so a run that
-stopped half-way stays invisible. Its retry is a run of its own with new
-folders, which makes it equal to a run that never stopped, whatever batch size
-or policy either of them had. The base tables (the people, records and load log known before
+stopped half-way stays invisible. It can be resumed if it got as far as promoting; else its
+retry is a run of its own with new folders. Either way the result equals that of a run that never
+stopped, whatever batch size or policy either of them had.
+
+Taking back a load doesn't rewrite what it wrote. A run of its own names the load in
+``retracted_loads`` and the rejects that were loaded in return in ``restored_rows``; readers leave
+both out. The base tables (the people, records and load log known before
 the first run) are read in place and never copied or modified.
 """
 
@@ -32,6 +37,11 @@ from feedflow.sources.tables import FeedTables
 STRING = T.StringType()
 LONG = T.LongType()
 
+#: Names the load behind each row of gold; only this module and retractions read it.
+OF_LOAD = "_load_id"
+#: Tables whose rows go when their load is taken back, with the column that names it.
+RETRACTABLE = {"silver": "load_id", "rejects": "load_id", "records": OF_LOAD, "individuals": OF_LOAD}
+
 EVENT_SCHEMA = T.StructType(
     [
         T.StructField("load_id", LONG),
@@ -58,7 +68,10 @@ LOAD_LOG_COLUMNS = (
 )
 
 # Order in which a load's steps advance.
-STEP_SEQ = {"started": 1, "staged": 2, "promoted": 3, "complete": 4, "failed": 5, "skipped": 0}
+STEP_SEQ = {"started": 1, "staged": 2, "promoted": 3, "complete": 4, "failed": 5, "retracted": 6, "skipped": 0}
+
+#: What tells a row of ``rejects``.
+REJECT_KEY = ("load_id", "file_path", "line_no", "vaccine_id", "location_id")
 
 
 def fresh_root(spark: SparkSession, prefix: str = "feedflow-store") -> str:
@@ -115,20 +128,61 @@ class TableStore:
         return self.closed_run_ids().agg(F.max("run_id")).first()[0]
 
     def close_run(self, run_id: int, policy: str) -> None:
-        self._mark(run_id, "closed", policy)
+        """Make the run visible, and keep its highest ids so that later runs needn't look for them."""
+        self._mark(run_id, "closed", policy, self._highest("silver", run_id, "silver_id"), self._highest("individuals", run_id, "individual_id"))
 
-    def _mark(self, run_id: int, state: str, policy: str) -> None:
+    def mark_judged(self, run_id: int, policy: str) -> None:
+        """All staged rows of the run have their outcome and ids; from here on it can be resumed."""
+        self._mark(run_id, "judged", policy)
+
+    def has_state(self, run_id: int, state: str) -> bool:
+        runs = self._runs()
+        return runs is not None and not runs.where((F.col("run_id") == run_id) & (F.col("state") == state)).isEmpty()
+
+    def _mark(self, run_id: int, state: str, policy: str, silver_id: int | None = None, individual_id: int | None = None) -> None:
         at = dt.datetime.now(dt.timezone.utc)
-        marker = self.spark.createDataFrame([(policy, at)], "policy string, at timestamp")
+        marker = self.spark.createDataFrame([(policy, at, silver_id, individual_id)], "policy string, at timestamp, silver_id long, individual_id long")
         self.write("runs", run_id, marker, state=state)
 
+    def _highest(self, table: str, run_id: int, column: str) -> int | None:
+        try:
+            return self.of_run(table, run_id).agg(F.max(column)).first()[0]
+        except AnalysisException:  # the run wrote no such table
+            return None
+
+    # ---- batches of a run that promotes -----------------------------------
+    def finish_batch(self, run_id: int, number: int, last_row: int) -> None:
+        self.write("batches", run_id, self.spark.createDataFrame([(last_row,)], "last_row long"), number=str(number))
+
+    def finished_batches(self, run_id: int) -> tuple[int, int]:
+        """How many batches of staged rows the run has promoted, and up to which row number."""
+        try:
+            n, last = self.of_run("batches", run_id).agg(F.count("*"), F.max("last_row")).first()
+        except AnalysisException:
+            return 0, 0
+        return n, last or 0
+
+    def of_run(self, table: str, run_id: int) -> DataFrame:
+        """What one run wrote to ``table``, whether it is closed or not."""
+        return self.spark.read.parquet(self.path(table, run_id))
+
     # ---- tables over closed runs -----------------------------------------
     def table(self, table: str) -> DataFrame | None:
         """Rows of ``table`` written by closed runs (with their run_id), or None."""
+        df = self._closed(table)
+        if df is None or table not in RETRACTABLE:
+            return df
+        load_id = RETRACTABLE[table]
+        gone, restored = self._closed("retracted_loads"), self._closed("restored_rows")
+        if gone is not None:
+            df = df.join(gone.select(F.col("load_id").alias(load_id)), load_id, "left_anti")
+            if table == "rejects" and restored is not None:
+                df = df.join(restored.select(*REJECT_KEY), list(REJECT_KEY), "left_anti")
+        return df.drop(OF_LOAD)
+
+    def _closed(self, table: str) -> DataFrame | None:
         df = self._read(table)
-        if df is None:
-            return None
-        return df.join(self.closed_run_ids(), "run_id", "left_semi")
+        return None if df is None else df.join(self.closed_run_ids(), "run_id", "left_semi")
 
     def events(self) -> DataFrame:
         ev = self.table("load_events")
@@ -166,8 +220,16 @@ class TableStore:
 
     def last_silver_id(self) -> int:
         """The largest silver id of all closed runs, 0 before the first."""
-        silver = self.table("silver")
-        return 0 if silver is None else int(silver.agg(F.max("silver_id")).first()[0] or 0)
+        return self._last("silver_id")
+
+    def last_individual_id(self) -> int:
+        """The largest person id ever given or known, taken back or not."""
+        known = self.base.individuals.agg(F.max("individual_id")).first()[0]
+        return max(int(known or 0), self._last("individual_id"))
+
+    def _last(self, column: str) -> int:
+        runs = self._runs()
+        return 0 if runs is None else int(runs.where("state = 'closed'").agg(F.max(column)).first()[0] or 0)
 
 
 def load_log_from_events(events: DataFrame) -> DataFrame:

@@ -65,8 +65,14 @@ class FeedTables:
         return self.read("feed_lines")
 
     def lines_in(self, files: DataFrame) -> DataFrame:
-        """Lines that include all those of ``files``; sources that can read single files read no others."""
-        return self.lines
+        """Lines that include all those of ``files``; sources that can read single files read no others.
+
+        A scan with fewer pieces than there are cores is dealt out to all of them, as parsing takes
+        longer than moving the lines. Larger ones stay where they are.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        few = self.lines.rdd.getNumPartitions() < cores
+        return self.lines.repartition(cores, "file_path", "line_no") if few else self.lines
 
     def only(self, paths: list[str]) -> FeedTables:
         """The same tables with the lines of a few files; the names are pushed down to the scan."""
