@@ -69,17 +69,25 @@ def _encode_all(tok: tiktoken.Encoding, texts: Iterable[str | None]) -> pa.Array
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.astype(np.int32)))
 
 
+def _decode_all(tok: tiktoken.Encoding, ids: pa.Array) -> pa.Array:
+    return pa.array([tok.decode_bytes(i or []) for i in ids.to_pylist()], pa.binary())
+
+
 def _slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(0, batch.num_rows, rows):
             yield batch.slice(i, rows)
 
 
-def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> DataFrame:
+def encode(
+    docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS, decoded: bool = False
+) -> DataFrame:
     """Token ids of every document: ``id_col`` and ``ids`` (array of int).
 
     One row per input row. A null or empty text has no ids. Rows that repeat an id
     stay apart. Other columns are ignored. ``overlap`` must be less than ``chunk``.
+    With ``decoded``, the ids are also turned back into bytes, as by ``decode``; documents of one
+    chunk then pass a single Python worker.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -88,7 +96,8 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
     def whole(batches):
         tok = tokenizer(rank_file)
         for b in _slices(batches):
-            yield pa.RecordBatch.from_arrays([b["id"], _encode_all(tok, b["text"].to_pylist())], ["id", "ids"])
+            columns = [b["id"], _encode_all(tok, b["text"].to_pylist())]
+            yield pa.RecordBatch.from_arrays(columns + [_decode_all(tok, columns[1])] * decoded, ["id", "ids", "decoded"][: 2 + decoded])
 
     def cut(batches):
         for b in _slices(batches, 20):
@@ -118,7 +127,8 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
             yield pa.RecordBatch.from_arrays([b["id"], b["row"], b["part"], _encode_all(tok, pieces)], ["id", "row", "part", "ids"])
 
     fits = F.coalesce(F.length("text"), F.lit(0)) <= chunk
-    short = docs.where(fits).mapInArrow(whole, f"id {kind}, ids array<int>")
+    schema = f"id {kind}, ids array<int>" + ", decoded binary" * decoded
+    short = docs.where(fits).mapInArrow(whole, schema)
 
     # Rows are told apart by id and text, equal rows by their number.
     text_hash = F.xxhash64("text")
@@ -145,7 +155,9 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
         .groupBy("id", "row")
         .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("part", F.substring("text", 1, chunk).alias("text")))), lambda p: p["text"]), "").alias("text"))
     )
-    return short.unionByName(in_pieces.select("id", "ids")).unionByName(never_met.select("id", "text").mapInArrow(whole, f"id {kind}, ids array<int>")).withColumnRenamed("id", id_col)
+    in_pieces = in_pieces.select("id", "ids")
+    in_pieces = decode(in_pieces, rank_file, "id") if decoded else in_pieces
+    return short.unionByName(in_pieces).unionByName(never_met.select("id", "text").mapInArrow(whole, schema)).withColumnRenamed("id", id_col)
 
 
 def decode(tokens: DataFrame, rank_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -159,7 +171,6 @@ def decode(tokens: DataFrame, rank_file: str, id_col: str = "doc_id", ids_col: s
     def run(batches):
         tok = tokenizer(rank_file)
         for b in _slices(batches):
-            decoded = pa.array([tok.decode_bytes(ids or []) for ids in b[ids_col].to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([*b.columns, decoded], [*b.schema.names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*b.columns, _decode_all(tok, b[ids_col])], [*b.schema.names, "decoded"])
 
     return tokens.mapInArrow(run, f"`{id_col}` {tokens.schema[id_col].dataType.simpleString()}, `{ids_col}` array<int>, decoded binary")

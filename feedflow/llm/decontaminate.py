@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedflow.llm.textbatch import LETTERS_DIGITS, LOWER, Block, Runs, Words, blocks, covered
+from feedflow.llm.textbatch import LETTERS_DIGITS, LOWER, Block, Runs, Words, blocks, covered, free_name
 from feedflow.session import ship_package
 
 WINDOW = 10
@@ -195,5 +195,6 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
 
     Documents without an id are judged together: if one of them is affected, all go.
     """
-    affected = matches(docs, benchmark, id_col, text_col).where(F.size("hits") > 0).select(F.col(id_col).alias("_affected")).distinct()
-    return docs.join(affected, F.col(id_col).eqNullSafe(F.col("_affected")), "left_anti")
+    key = free_name("affected", docs)
+    affected = matches(docs, benchmark, id_col, text_col).where(F.size("hits") > 0).select(F.col(id_col).alias(key)).distinct()
+    return docs.join(affected, F.col(id_col).eqNullSafe(F.col(key)), "left_anti")

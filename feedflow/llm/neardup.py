@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedflow.operators.components import components
-from feedflow.llm.textbatch import Block, Runs, blocks, scramble
+from feedflow.llm.textbatch import Block, Runs, blocks, free_name, scramble
 from feedflow.session import ensure_checkpoint_dir, ship_package
 
 SHINGLE_WORDS = 5
@@ -244,10 +244,11 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Of rows with one id and one text, one stays.
     """
     groups = near_duplicate_groups(docs, id_col, text_col)
-    others = groups.where(F.col(id_col) != F.col("group_id")).select(F.col(id_col).alias("_other")).distinct()
-    kept = docs.join(others, F.col(id_col) == F.col("_other"), "left_anti")
-    several = groups.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("_several")).count().where("count > 1").select("_several").checkpoint()
+    other, twice = free_name("other", docs), free_name("several", docs)
+    others = groups.where(F.col(id_col) != F.col("group_id")).select(F.col(id_col).alias(other)).distinct()
+    kept = docs.join(others, F.col(id_col) == F.col(other), "left_anti")
+    several = groups.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias(twice)).agg(F.count("*").alias(free_name("n", docs))).where(F.col(free_name("n", docs)) > 1).select(twice).checkpoint()
     if several.isEmpty():
         return kept
-    shared = F.col(id_col) == F.col("_several")
+    shared = F.col(id_col) == F.col(twice)
     return kept.join(several, shared, "left_anti").unionByName(kept.join(several, shared, "left_semi").dropDuplicates([id_col, text_col]))

@@ -40,7 +40,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as digests."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    tokens = bpe.decode(bpe.encode(table(spark, folder, "documents"), ranks), ranks)
+    tokens = bpe.encode(table(spark, folder, "documents"), ranks, decoded=True)
     return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

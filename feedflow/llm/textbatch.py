@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 1 << 19
 
@@ -146,6 +147,14 @@ def blocks(texts: pa.Array | pa.ChunkedArray, fold: np.ndarray | None = None, si
         i = j
 
 
+def free_name(name: str, df: DataFrame) -> str:
+    """``name``, or one made from it, that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
     """Which of ``n`` positions lie in a window of ``size`` that begins at one of ``starts``, each given once."""
     steps = np.zeros(n + size + 1, np.int32)

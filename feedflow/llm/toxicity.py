@@ -86,6 +86,8 @@ def grades_from_flags(texts: pa.Table, least_docs: int = 5, ratio: float = 20.0)
     ``ratio`` times their share of the others.
     """
     toxic = texts["label"].to_numpy() > 0
+    if not len(toxic):
+        return np.zeros(0, np.int64)
     docs, index, uses = _sparse(texts["text"])
     in_toxic = np.bincount(index[toxic[docs]], minlength=1 << TABLE_BITS)
     in_clean = np.bincount(index[~toxic[docs]], minlength=1 << TABLE_BITS)

@@ -93,3 +93,10 @@ def test_url_rules_and_trees(spark):
 def test_urls_without_labels(spark):
     pages = spark.createDataFrame([(1, "http://a.net/x")], "page_id long, url string")
     assert urls.judge(pages, [], urls.label_by_terms(pages.limit(0), [])).first().verdict == "allow"
+
+
+def test_toxicity_without_labelled_rows(spark):
+    docs = documents(spark, ["some words", None])
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    got = toxicity.severity(docs, toxicity.fit_toxicity(docs, labels)).collect()
+    assert [r.grade for r in got] == [0, 0]

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -30,6 +31,7 @@ def test_stages(spark, tmp_path):
     }
     ids = {name: len(texts) + i for i, name in enumerate(planted)}
     docs = documents(spark, [*texts, *planted.values(), *ODD_TEXTS])
+    docs = docs.withColumns({c: F.lit("x") for c in ("_id", "_other", "key", "cut", "md5", "other", "several", "n", "affected")})  # names a stage could use itself
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     labels = [(i, int(i < 60), 0) for i in range(90)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))

@@ -47,6 +47,8 @@ def test_chunked_encoding_equals_whole_encoding(spark, chunk, overlap):
         text = texts[r.doc_id] or ""
         assert r.ids == tok.encode_ordinary(text), repr(text[:80])
         assert bytes(r.decoded) == text.encode()
+    at_once = bpe.encode(docs, path, chunk=chunk, overlap=overlap, decoded=True).collect()
+    assert sorted(map(tuple, at_once)) == sorted(map(tuple, got))
 
 
 def test_empty_table(spark):
