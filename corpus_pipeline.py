@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedflow.llm import bpe, decontaminate, neardup, quality, substrings
 from feedflow.llm.queries import table, tokenizer_file
+from feedflow.llm.textbatch import free_name
 from feedflow.session import ensure_checkpoint_dir
 
 
@@ -31,9 +32,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that stand in an earlier document too; every document stays."""
-    kept = substrings.remove_repeated_passages(docs).select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"), F.col("md5").alias("_md5")).dropDuplicates(["_id", "_md5"])
-    joined = docs.join(kept, (F.col("doc_id") == F.col("_id")) & (F.md5("text") == F.col("_md5")), "left")
-    text = F.when(F.col("_id").isNull(), F.col("text")).otherwise(F.col("_text"))
+    key, cut, md5 = (free_name(name, docs) for name in ("key", "cut", "md5"))
+    kept = substrings.remove_repeated_passages(docs).select(F.col("doc_id").alias(key), F.col("text").alias(cut), F.col("md5").alias(md5)).dropDuplicates([key, md5])
+    joined = docs.join(kept, (F.col("doc_id") == F.col(key)) & (F.md5("text") == F.col(md5)), "left")
+    text = F.when(F.col(key).isNull(), F.col("text")).otherwise(F.col(cut))
     return joined.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
 
 
@@ -45,7 +47,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str)
 def byte_bpe(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, with the text they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    tokens = bpe.decode(bpe.encode(docs, ranks), ranks)
+    tokens = bpe.encode(docs, ranks, decoded=True)
     return tokens.select("doc_id", F.col("decoded").cast("string").alias("text"), F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
