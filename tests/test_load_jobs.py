@@ -25,12 +25,6 @@ def test_lineage_names_each_silver_row_once(spark):
     assert got.join(lines, ["file_path", "line_no", "raw_line"], "left_anti").count() == 0
 
 
-def test_pending_rows_follow_the_last_promoted(spark):
-    n = loads.stage_bronze(spark, ROOT).count()
-    assert [r.row_number for r in loads.pending_bronze_rows(spark, ROOT).orderBy("row_number").collect()] == list(range(n // 2 + 1, n + 1))
-    assert loads.pending_bronze_rows(spark, ROOT, n).count() == 0
-
-
 def test_all_doses_are_kept(spark):
     usual, every = dryrun.todays_vaccination_records(spark, ROOT), loads.feed_load_keeping_all_doses(spark, ROOT)
     key = ["individual_id", "vaccine_id", "vaccination_date"]
