@@ -115,11 +115,11 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """The license of every document; a document is a file in the directory of its source and language."""
+    """The license of every document by its own notice. Each is a folder of its own, as none is part of another's project."""
     docs = table(spark, folder, "documents")
-    files = docs.select("doc_id", "text", F.concat_ws("/", "source", "lang", F.col("doc_id").cast("string")).alias("path"))
+    files = docs.select("text", F.concat(F.col("doc_id").cast("string"), F.lit("/text")).alias("path"))
     found = licenses.scan(files)
-    return found.withColumn("doc_id", F.regexp_extract("path", r"[^/]*$", 0).cast("long")).select("doc_id", "license", "found_in", "cosine", "licensed_directory")
+    return found.withColumn("doc_id", F.split_part("path", F.lit("/"), F.lit(1)).cast("long")).select("doc_id", "license", "found_in", "cosine", "licensed_directory")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

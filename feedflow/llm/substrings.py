@@ -1,9 +1,7 @@
 """Remove word passages that the corpus already has elsewhere.
 
-The words of all suffixes of the corpus make a tree in which each inner node is a passage
-that occurs more than once. The tree is never built as a whole: prefixes split it into subtrees
-of a bounded size, and of each only the inner nodes ``WINDOW_WORDS`` deep are needed
-(see ``repeats``). Windows that overlap or touch merge into maximal repeats.
+Windows of ``WINDOW_WORDS`` words are compared by fingerprints around shared anchors (see
+``repeats``); no suffix tree is built. Windows that overlap or touch merge into maximal repeats.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from feedflow.llm.repeats import Stretch, starts_of, with_repeats
 from feedflow.llm.textbatch import blocks, covered
 
 WINDOW_WORDS = 20
-#: Prefix that separates the subtrees.
+#: Words of an anchor.
 PREFIX_WORDS = 5
 
 

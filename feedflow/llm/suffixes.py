@@ -1,9 +1,7 @@
 """Remove byte strings that an earlier document has too.
 
-Suffixes of all documents are put in order by most-significant-digit passes, and only
-through the first ``WINDOW_BYTES`` bytes. A digit is a run of bytes, told by its fingerprint. A
-suffix that is alone with its digits so far is done; the groups left after the last digit are
-exactly the strings that repeat (see ``repeats``).
+Strings of ``WINDOW_BYTES`` bytes are compared by fingerprints around shared anchors (see ``repeats``);
+suffixes are not sorted as such.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from feedflow.llm.repeats import Stretch, starts_of, with_repeats
 from feedflow.llm.textbatch import blocks, covered
 
 WINDOW_BYTES = 50
-#: Bytes of the first digit.
+#: Bytes of an anchor.
 DIGIT_BYTES = 24
 
 
