@@ -35,6 +35,9 @@ BUCKET_BYTES = 8 << 20
 #: Bytes kept of a window's fingerprint, and of an anchor's. Anchors that are taken for equal by
 #: mistake only bring a few more windows into the second pass.
 WINDOW_PRINT_BYTES, ANCHOR_PRINT_BYTES = 7, 4
+#: Fingerprints that a task settles among its own documents at a time. This bounds its memory,
+#: at about 150 bytes each, however many rows come in a batch.
+SETTLED_AT_ONCE = 1 << 20
 _POSITION = np.uint64(0xFFFFFFFF)
 
 
@@ -119,7 +122,7 @@ def starts_of(runs: list[int] | np.ndarray | None, base: int = 0) -> np.ndarray:
     return starts[starts >= 0]
 
 
-_DEALT = "bucket int, settled boolean, prints binary, docs binary, starts binary"
+_DEALT = "bucket int, settled boolean, prints binary, places binary"
 
 
 def _deal(prints: np.ndarray, docs: np.ndarray, starts: np.ndarray, settled: bool, buckets: int, size: int = WINDOW_PRINT_BYTES) -> pa.RecordBatch:
@@ -129,35 +132,47 @@ def _deal(prints: np.ndarray, docs: np.ndarray, starts: np.ndarray, settled: boo
     order = np.lexsort((starts, docs, bucket))
     bucket = bucket[order]
     edges = np.flatnonzero(np.diff(bucket, prepend=-1))
-    columns = []
-    for values, kind in ((prints if not settled else prints[:0], np.uint64), (docs, np.int64), (starts, np.int64)):
-        parts = np.split(values[order] if len(values) else values, edges[1:]) if len(values) else [values] * len(edges)
-        columns.append(pa.array([_planes(p.astype(kind), size) for p in parts], pa.binary()))
-    return pa.RecordBatch.from_arrays([pa.array(bucket[edges], pa.int32()), pa.array([settled] * len(edges), pa.bool_()), *columns], ["bucket", "settled", "prints", "docs", "starts"])
+    parts = [slice(a, b) for a, b in zip(edges, [*edges[1:], len(order)])]
+    prints, docs, starts = b"" if settled else prints[order], docs[order], starts[order]
+    columns = [
+        pa.array(bucket[edges], pa.int32()),
+        pa.array([settled] * len(edges), pa.bool_()),
+        pa.array([b"" if settled else _planes(prints[p], size) for p in parts], pa.binary()),
+        pa.array([_pack_places(docs[p], starts[p]) for p in parts], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "settled", "prints", "places"])
 
 
-def _planes(values: np.ndarray, print_bytes: int) -> bytes:
-    """Values byte by byte, so that leading zeros compress.
+def _planes(values: np.ndarray, size: int) -> bytes:
+    """The low ``size`` bytes of 64-bit values, byte by byte, so that leading zeros compress."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), 8)[:, :size].T).tobytes()
+
+
+def _from_planes(planes: bytes | pa.Buffer, size: int) -> np.ndarray:
+    planes = np.frombuffer(planes, np.uint8).reshape(size, -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, :size] = planes.T
+    return values.view(np.uint64).reshape(-1)
 
-    Documents and starts are in order and stored as steps (modulo their size). Of a fingerprint
-    only some bytes are kept; its bucket tells it apart further.
-    """
-    size = print_bytes if values.dtype == np.uint64 else values.itemsize
-    if values.dtype != np.uint64 and len(values):
-        values = np.diff(values, prepend=values.dtype.type(0))
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize)[:, :size].T).tobytes()
 
+def _pack_places(docs: np.ndarray, starts: np.ndarray) -> bytes:
+    """Documents and starts, in order, as steps (modulo their size): their count, then compressed planes."""
+    steps = np.concatenate([np.diff(v.astype(np.int64), prepend=np.int64(0)) for v in (docs, starts)])
+    return len(steps).to_bytes(4, "little") + pa.compress(_planes(steps, 8), "zstd", asbytes=True)
 
-def _unpack(column: pa.ChunkedArray, kind: type, print_bytes: int = WINDOW_PRINT_BYTES) -> np.ndarray:
-    size = print_bytes if kind is np.uint64 else np.dtype(kind).itemsize
-    parts = [np.zeros(0, kind)]
+
+def _places(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and starts of all rows."""
+    parts = [np.zeros((2, 0), np.int64)]
     for packed in column.to_pylist():
-        planes = np.frombuffer(packed, np.uint8).reshape(size, -1)
-        values = np.zeros((planes.shape[1], np.dtype(kind).itemsize), np.uint8)
-        values[:, :size] = planes.T
-        values = values.view(kind).reshape(-1)
-        parts.append(values if kind is np.uint64 else np.cumsum(values, dtype=kind))
-    return np.concatenate(parts)
+        planes = pa.decompress(packed[4:], 8 * int.from_bytes(packed[:4], "little"), "zstd")
+        parts.append(np.cumsum(_from_planes(planes, 8).view(np.int64).reshape(2, -1), axis=1))
+    docs, starts = np.concatenate(parts, axis=1)
+    return docs, starts
+
+
+def _prints(column: pa.ChunkedArray, size: int) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *(_from_planes(p, size) for p in column.to_pylist())])
 
 
 def _settle(entries: list[tuple[np.ndarray, np.ndarray, np.ndarray]], stretch: Stretch, both: bool, buckets: int):
@@ -166,8 +181,7 @@ def _settle(entries: list[tuple[np.ndarray, np.ndarray, np.ndarray]], stretch: S
     With ``both``, repeated entries are wanted, the first of them too; else only later ones.
     """
     prints, docs, starts = map(np.concatenate, zip(*entries))
-    if not len(prints):
-        return
+    entries.clear()
     order, first = _in_order(prints, docs, starts)
     prints, docs, starts = prints[order], docs[order], starts[order]
     later = _earlier(docs, starts, first, stretch.within)
@@ -183,8 +197,8 @@ def _compare(dealt: DataFrame, stretch: Stretch, both: bool, buckets: int) -> Da
     def judge(group: pa.Table) -> pa.Table:
         settled = group.filter(group["settled"])
         group = group.filter(pc.invert(group["settled"]))
-        prints = _unpack(group["prints"], np.uint64, ANCHOR_PRINT_BYTES if both else WINDOW_PRINT_BYTES)
-        docs, starts = _unpack(group["docs"], np.int64), _unpack(group["starts"], np.int64)
+        prints = _prints(group["prints"], ANCHOR_PRINT_BYTES if both else WINDOW_PRINT_BYTES)
+        docs, starts = _places(group["places"])
         order, first = _in_order(prints, docs, starts)
         docs, starts = docs[order], starts[order]
         found = _earlier(docs, starts, first, stretch.within)
@@ -192,7 +206,7 @@ def _compare(dealt: DataFrame, stretch: Stretch, both: bool, buckets: int) -> Da
         return pa.concat_tables([settled, pa.Table.from_batches([_deal(prints[:0], docs[found], starts[found], True, buckets)])])
 
     def gather(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_by_document(_unpack(group["docs"], np.int64), _unpack(group["starts"], np.int64))])
+        return pa.Table.from_batches([_by_document(*_places(group["places"]))])
 
     # Entries are packed by bucket on both ways, so rows don't multiply with documents times buckets.
     return dealt.groupBy("bucket").applyInArrow(judge, _DEALT).groupBy("bucket").applyInArrow(gather, "doc long, runs array<long>")
@@ -228,8 +242,8 @@ def with_repeats(docs: DataFrame, stretch: Stretch, id_col: str, text_col: str)
     buckets = int((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES) + 1
 
     def entries(batches, both: bool):
+        found, waiting = [], 0
         for batch in batches:
-            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
             batch = batch.filter(pc.and_(pc.is_valid(batch["doc"]), pc.is_null(batch["copy"])))
             batch = batch if both else batch.filter(pc.is_valid(batch["runs"]))
             ids, bases = (batch[c].to_numpy(zero_copy_only=False) for c in ("doc", "base"))
@@ -248,6 +262,11 @@ def with_repeats(docs: DataFrame, stretch: Stretch, id_col: str, text_col: str)
                     prints = runs.of(starts, starts + stretch.window)
                 of = np.searchsorted(offsets, starts, "right") - 1
                 found.append((prints, ids[block.first + of].astype(np.int64), starts - offsets[of] + bases[block.first + of]))
+                waiting += len(prints)
+                if waiting >= SETTLED_AT_ONCE:
+                    yield from _settle(found, stretch, both, buckets)
+                    found, waiting = [], 0
+        if waiting:
             yield from _settle(found, stretch, both, buckets)
 
     # All three joins start from the same shuffle of the texts.
