@@ -90,8 +90,15 @@ def _salt() -> Column:
     )
 
 
-def check_known_people(rows: DataFrame, people: DataFrame) -> DataFrame:
-    """Add ``_known``: the supplied id names an existing person (NULL without an id)."""
+def check_known_people(rows: DataFrame, people: DataFrame, retired: DataFrame | None = None) -> DataFrame:
+    """Add ``_known``: the supplied id names an existing person (NULL without an id).
+
+    Ids in ``retired`` are replaced by the ``remaining_id`` that stands for them.
+    """
+    if retired is not None:
+        stands_for = retired.select("individual_id", F.lit(0).cast("long").alias("_salt"), "remaining_id")
+        rows = rows.withColumn("_salt", _salt()).join(stands_for, ["individual_id", "_salt"], "left")
+        rows = rows.withColumn("individual_id", F.coalesce("remaining_id", "individual_id")).drop("remaining_id", "_salt")
     ids = people.select(
         F.col("individual_id"), F.lit(0).cast("long").alias("_salt"), F.lit(True).alias("_known")
     ).dropDuplicates(["individual_id"])
@@ -171,6 +178,7 @@ def classify(
     keep: tuple[str, ...],
     carry: tuple[str, ...] | None = None,
     resolve: Callable[[DataFrame], DataFrame] | None = None,
+    retired: DataFrame | None = None,
 ) -> DataFrame:
     """Outcome per data line and matched pair.
 
@@ -179,11 +187,11 @@ def classify(
     Output: the carried columns, vaccine_id, location_id, the cleansed typed
     values (or those in ``carry``), ``id_status``, ``dup_conflict`` and ``outcome``.
     ``resolve`` may give an ``individual_id`` to rows that passed all checks but the last and came
-    without one; they can then be duplicates too.
+    without one; they can then be duplicates too. ``retired`` names people who were merged into others.
     """
     expanded = pre_classify(split, spec, vaccine_index, site_index, keep, carry)
     valid_id = F.col("id_status") == "valid"
-    known = check_known_people(expanded, people)
+    known = check_known_people(expanded, people, retired)
     unknown = F.col("_pre").isNull() & valid_id & F.col("_known").isNull()
     known = known.withColumn(
         "_pre", F.when(unknown, F.lit("unknown_individual")).otherwise(F.col("_pre"))

@@ -82,6 +82,7 @@ def judge(store: TableStore, run: FeedRun, bronze: DataFrame, match_people: bool
         run.history,
         ("row_number", *LINE_KEEP),
         resolve=(lambda known: resolve_people(known, run.people, last_id)) if match_people else None,
+        retired=store.retired_ids(),
     )
     if not match_people:
         return key_rows(rows, F.lit(last_id), store.last_silver_id())

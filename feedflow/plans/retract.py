@@ -45,7 +45,8 @@ def retract_file(store: TableStore, file_path: str, spec: FeedSpec = VACCINATION
     """Take back every load of ``file_path`` in the store; the retraction's run id, or None if there is nothing to take back.
 
     People whom the file created go with it. If a later load refers to one of them by id, nothing is
-    changed and ``ValueError`` is raised: take back that load first.
+    changed and ``ValueError`` is raised: take back that load first. The same goes for files with people
+    who were merged, as their records can't be told apart any more.
     """
     complete = load_log_from_events(store.events()).where((F.col("file_path") == file_path) & (F.col("last_step") == "complete"))
     gone = complete.select("load_id", "provider", "file_path").checkpoint()
@@ -57,6 +58,10 @@ def retract_file(store: TableStore, file_path: str, spec: FeedSpec = VACCINATION
     if not silver.join(ids, "load_id", "left_anti").join(created, "record_individual_id", "left_semi").isEmpty():
         raise ValueError(f"later loads refer to people that {file_path} created")
 
+    merged = store.table("merged_ids")
+    if merged is not None and not silver.join(ids, "load_id", "left_semi").join(merged, F.col("record_individual_id") == merged["individual_id"], "left_semi").isEmpty():
+        raise ValueError(f"people in {file_path} have been merged with others")
+
     restored = _freed_rejects(store, spec, ids).withColumn("outcome", F.lit("accepted"))
     run_id = store.open_run("retraction")
     keyed = key_rows(restored, F.lit(store.last_individual_id()), store.last_silver_id())

@@ -16,7 +16,8 @@ stopped, whatever batch size or policy either of them had.
 
 Taking back a load doesn't rewrite what it wrote. A run of its own names the load in
 ``retracted_loads`` and the rejects that were loaded in return in ``restored_rows``; readers leave
-both out. The base tables (the people, records and load log known before
+both out. Merging people works the same way: ``merged_people`` and ``moved_records`` take the place of what
+earlier runs held under their ``merged_ids``. The base tables (the people, records and load log known before
 the first run) are read in place and never copied or modified.
 """
 
@@ -196,11 +197,11 @@ class TableStore:
         return base.unionByName(load_log_from_events(self.events()))
 
     def individuals(self) -> DataFrame:
-        base = self.base.individuals
-        added = self.table("individuals")
-        return base if added is None else base.unionByName(added.drop("run_id", "batch"))
+        """Gold people: those known before, those that loads created, and merged ones in place of their parts."""
+        return self._gold(self.base.individuals, self.table("individuals"), self._closed("merged_people"))
 
     def records(self) -> DataFrame:
+        """Gold vaccination records, those of merged people under the id that remains."""
         base = self.base.history.select(
             "individual_id",
             F.col("vaccine_id").cast("int"),
@@ -208,8 +209,24 @@ class TableStore:
             F.col("location_id").cast("short"),
             "dose_number",
         )
-        added = self.table("records")
-        return base if added is None else base.unionByName(added.drop("run_id", "batch"))
+        moved = self._closed("moved_records")
+        return self._gold(base, self.table("records"), None if moved is None else moved.where("stays").drop("stays", "old_individual_id"))
+
+    def _gold(self, base: DataFrame, added: DataFrame | None, merged: DataFrame | None) -> DataFrame:
+        """Rows by ``individual_id``, without those that a later run merged."""
+        if merged is None:
+            return base if added is None else base.unionByName(added.drop("run_id", "batch"))
+        rows = base.withColumn("run_id", F.lit(0)).unionByName(merged)
+        rows = rows if added is None else rows.unionByName(added.drop("batch"))
+        last = self._closed("merged_ids").groupBy("individual_id").agg(F.max("run_id").alias("merged_in"))
+        return rows.join(last, "individual_id", "left").where("merged_in IS NULL OR run_id >= merged_in").select(base.columns)
+
+    def retired_ids(self) -> DataFrame | None:
+        """``individual_id`` of people merged into another, and the ``remaining_id`` that stands for it now; None before any merge."""
+        merged = self._closed("merged_ids")
+        if merged is None:
+            return None
+        return merged.groupBy("individual_id").agg(F.max_by("remaining_id", "run_id").alias("remaining_id")).where("individual_id <> remaining_id")
 
     def archived_versions(self) -> DataFrame:
         """File versions (path, size, modification time) already archived."""
