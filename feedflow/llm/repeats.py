@@ -7,8 +7,11 @@ apart takes no further part:
 1. Every window has an anchor: of the runs of ``lead`` units inside it, the one with the least
    fingerprint. Equal windows have equal anchors at equal places. Anchors are few, and only they
    are sorted in the first pass. An anchor found once ends there, with all its windows.
-2. In the second pass the windows around repeated anchors are sorted by all their units. Equal
-   neighbours are the repeated stretches, and all but the first of them are reported.
+2. In the second pass all windows of one repeated anchor are compared as a whole, by the text they
+   span. All but the first of equal ones are settled with all their windows. Stretches of words skip
+   this pass: they have too few windows for it to pay.
+3. In the third pass the windows that are left are sorted by all their units: the first of each
+   whole, and those at the edges of repeated text. All but the first of equal windows are reported.
 
 A text that equals an earlier one is settled as a whole beforehand.
 
@@ -122,6 +125,15 @@ def starts_of(runs: list[int] | np.ndarray | None, base: int = 0) -> np.ndarray:
     return starts[starts >= 0]
 
 
+def _marked(places: pa.Array, block: Block, offsets: np.ndarray, bases: np.ndarray) -> np.ndarray:
+    """Which units of a block its documents' ``places`` (runs, or null) name."""
+    marked = np.zeros(offsets[-1] + 1, bool)
+    for k in range(block.n_docs):
+        known = starts_of(places[block.first + k].values if places[block.first + k].is_valid else None, bases[block.first + k])
+        marked[offsets[k] + known[known < offsets[k + 1] - offsets[k]]] = True
+    return marked
+
+
 _DEALT = "bucket int, settled boolean, prints binary, places binary"
 
 
@@ -175,13 +187,21 @@ def _prints(column: pa.ChunkedArray, size: int) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *(_from_planes(p, size) for p in column.to_pylist())])
 
 
-def _settle(entries: list[tuple[np.ndarray, np.ndarray, np.ndarray]], stretch: Stretch, both: bool, buckets: int):
+def _settle(entries: list[tuple[np.ndarray, np.ndarray, np.ndarray]], known: list[tuple[np.ndarray, np.ndarray]], stretch: Stretch, both: bool, buckets: int):
     """Split the entries of a task's documents into settled places and the ones to ask other tasks about.
 
     With ``both``, repeated entries are wanted, the first of them too; else only later ones.
+    Places in ``known`` are settled already. Both lists are emptied.
     """
+    if known:
+        docs, starts = map(np.concatenate, zip(*known))
+        known.clear()
+        if len(docs):
+            yield _deal(np.zeros(0, np.uint64), docs, starts, True, buckets)
     prints, docs, starts = map(np.concatenate, zip(*entries))
     entries.clear()
+    if not len(prints):
+        return
     order, first = _in_order(prints, docs, starts)
     prints, docs, starts = prints[order], docs[order], starts[order]
     later = _earlier(docs, starts, first, stretch.within)
@@ -241,33 +261,46 @@ def with_repeats(docs: DataFrame, stretch: Stretch, id_col: str, text_col: str)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     buckets = int((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES) + 1
 
-    def entries(batches, both: bool):
-        found, waiting = [], 0
+    def entries(batches, step: str):
+        both = step == "anchors"
+        found, settled, waiting = [], [], 0
         for batch in batches:
             batch = batch.filter(pc.and_(pc.is_valid(batch["doc"]), pc.is_null(batch["copy"])))
-            batch = batch if both else batch.filter(pc.is_valid(batch["runs"]))
+            batch = batch if both else batch.filter(pc.is_valid(batch["anchors"]))
             ids, bases = (batch[c].to_numpy(zero_copy_only=False) for c in ("doc", "base"))
             for block in blocks(batch["text"]):
                 runs, offsets = stretch.units(block)
                 starts, places, leads = stretch.anchors(runs, offsets)
+
+                def located(at: np.ndarray, offsets=offsets, first=block.first) -> tuple[np.ndarray, np.ndarray]:
+                    """Document and place in it."""
+                    of = np.searchsorted(offsets, at, "right") - 1
+                    return ids[first + of].astype(np.int64), at - offsets[of] + bases[first + of]
+
                 if both:
                     starts = np.unique(places)
                     prints = leads[starts]
                 else:
-                    repeated = np.zeros(offsets[-1] + 1, bool)
-                    for k in range(block.n_docs):
-                        known = starts_of(batch["runs"][block.first + k].values.to_numpy(), bases[block.first + k])
-                        repeated[offsets[k] + known[known < offsets[k + 1] - offsets[k]]] = True
-                    starts = starts[repeated[places]]
-                    prints = runs.of(starts, starts + stretch.window)
-                of = np.searchsorted(offsets, starts, "right") - 1
-                found.append((prints, ids[block.first + of].astype(np.int64), starts - offsets[of] + bases[block.first + of]))
+                    near = _marked(batch["anchors"], block, offsets, bases)[places]
+                    starts, places = starts[near], places[near]
+                    if step == "wholes":
+                        # Windows of one anchor follow each other, so their text is one run too.
+                        heads = np.flatnonzero(np.diff(places, prepend=-1))
+                        first, last = starts[heads], starts[np.append(heads[1:], len(starts)) - 1] if len(heads) else starts
+                        starts, prints = places[heads], runs.of(first, last + stretch.window)
+                    else:
+                        whole = _marked(batch["wholes"], block, offsets, bases)[places]
+                        settled.append(located(starts[whole]))
+                        waiting += int(whole.sum())
+                        starts = starts[~whole]
+                        prints = runs.of(starts, starts + stretch.window)
+                found.append((prints, *located(starts)))
                 waiting += len(prints)
                 if waiting >= SETTLED_AT_ONCE:
-                    yield from _settle(found, stretch, both, buckets)
-                    found, waiting = [], 0
+                    yield from _settle(found, settled, stretch, both, buckets)
+                    waiting = 0
         if waiting:
-            yield from _settle(found, stretch, both, buckets)
+            yield from _settle(found, settled, stretch, both, buckets)
 
     # All three joins start from the same shuffle of the texts.
     marked = (
@@ -275,6 +308,12 @@ def with_repeats(docs: DataFrame, stretch: Stretch, id_col: str, text_col: str)
         .withColumns({"copy": F.when(F.array_contains("copied", F.md5("text")), True), "base": F.coalesce(F.col("bases")[F.md5("text")], F.lit(0).cast("long"))})
         .drop("copied", "bases")
     )
-    first = _compare(marked.mapInArrow(lambda batches: entries(batches, True), _DEALT), stretch, True, buckets)
-    second = _compare(marked.join(first, "doc", "left").mapInArrow(lambda batches: entries(batches, False), _DEALT), stretch, False, buckets)
-    return marked.join(second, "doc", "left")
+    anchors = _compare(marked.mapInArrow(lambda batches: entries(batches, "anchors"), _DEALT), stretch, True, buckets)
+    near = marked.join(anchors.withColumnRenamed("runs", "anchors"), "doc", "left")
+    if stretch.words:
+        left = near.withColumn("wholes", F.lit(None).cast("array<long>"))
+    else:
+        wholes = _compare(near.mapInArrow(lambda batches: entries(batches, "wholes"), _DEALT), stretch, False, buckets)
+        left = near.join(wholes.withColumnRenamed("runs", "wholes"), "doc", "left")
+    windows = _compare(left.mapInArrow(lambda batches: entries(batches, "windows"), _DEALT), stretch, False, buckets)
+    return marked.join(windows, "doc", "left")
