@@ -2,11 +2,12 @@
 
 import math
 import re
+import textwrap
 from collections import Counter
 
 import pytest
 
-from feedflow.llm.licenses import NOTICES, own_notices, scan
+from feedflow.llm.licenses import NOTICES, TEMPLATES, TEXTS, own_notices, scan
 
 from .odd import ODD_TEXTS, words
 
@@ -24,7 +25,7 @@ FILES = {
 
 def cosines(texts, lines):
     terms = lambda t: re.findall(r"[a-z0-9]+(?:\.[0-9]+)*", t.lower())
-    known = {t for n in NOTICES.values() for t in terms(n)}
+    known = {t for _, n in TEMPLATES for t in terms(n)}
     idf = lambda t: math.log((1 + len(texts)) / (1 + sum(t in terms(x or "") for x in texts if t in known))) + 1
 
     def vector(text):
@@ -34,7 +35,7 @@ def cosines(texts, lines):
         norm = math.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
         return sum(w * b.get(t, 0) for t, w in a.items()) / norm if norm else 0
 
-    return [max((round(cosine(vector(line), vector(n)), 9), name) for name, n in NOTICES.items()) for line in lines]
+    return [max((round(cosine(vector(line), vector(n)), 9), name) for name, n in TEMPLATES) for line in lines]
 
 
 def test_scan(spark):
@@ -69,3 +70,34 @@ def test_cosines(spark, least):
 
 def test_empty_table(spark):
     assert scan(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def wrapped(text, prefix="", width=60):
+    return "\n".join(prefix + line for line in textwrap.wrap(text, width))
+
+
+#: Files as projects have them, and their licenses.
+USUAL = {
+    "SPDX-License-Identifier: MIT\n" + words(1, 50): "MIT",
+    "// spdx-license-identifier: Apache-2.0 OR Zlib\nReleased under the MIT License.": "Apache-2.0 OR Zlib",
+    "SPDX-License-Identifier: Zlib": "Zlib",
+    "SPDX-License-Identifier:": None,
+    "MIT License\n\nCopyright (c) 2020 A. Person\n\n" + "\n\n".join(map(wrapped, TEXTS["MIT"][2:5])): "MIT",
+    "/*\n * Copyright 2020 A. Person\n *\n" + wrapped(TEXTS["Apache-2.0"][2], " * ") + "\n *\n */\n" + words(2, 80): "Apache-2.0",
+    wrapped(TEXTS["GPL-2.0"][1], "# ") + "\n#\n" + words(3, 80): "GPL-2.0",
+    wrapped(TEXTS["GPL-3.0"][1], "# ") + "\n#\n" + words(3, 80): "GPL-3.0",
+    wrapped(TEXTS["LGPL-3.0"][1], "; ") + "\n\n" + words(4, 80): "LGPL-3.0",
+    "Copyright 2020\n" + wrapped(TEXTS["BSD-2-Clause"][3]): "BSD-2-Clause",
+    "Copyright 2020\n" + wrapped(TEXTS["BSD-3-Clause"][3]): "BSD-3-Clause",
+    "\n\n".join(map(wrapped, (TEXTS["BSD-2-Clause"][1], TEXTS["BSD-3-Clause"][1]))): "BSD-3-Clause",
+    "We publish software, and permission to copy a license is a matter of law.\n\n" + words(5, 80): None,
+    "\n" * 5000 + "MIT License" + "\n" * 5000: "MIT",
+}
+
+
+def test_usual_files(spark):
+    prose = [(f"other{i}/x", words(i + 10, 60)) for i in range(40)]
+    files = spark.createDataFrame([*((f"{i}/x", text) for i, text in enumerate(USUAL)), *prose], "path string, text string")
+    got = {r.path: r.license for r in scan(files).collect()}
+    assert [got[f"{i}/x"] for i in range(len(USUAL))] == list(USUAL.values())
+    assert {got[path] for path, _ in prose} == {None}
