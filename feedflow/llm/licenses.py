@@ -154,8 +154,15 @@ TEXTS = {
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
 
-#: Everything that files are compared with: (SPDX identifier, text).
-TEMPLATES = [*NOTICES.items(), *((name, text) for name, texts in TEXTS.items() for text in texts)]
+#: Disclaimers that several licenses share. What matches them best speaks for none.
+SHARED = (
+    _BSD_DISCLAIMER,
+    'Software distributed under the License is distributed on an "AS IS" basis, WITHOUT WARRANTY OF ANY KIND, either express or implied. '
+    "See the License for the specific language governing rights and limitations under the License.",
+)
+
+#: Everything that files are compared with: (SPDX identifier or None, text).
+TEMPLATES = [*NOTICES.items(), *((name, text) for name, texts in TEXTS.items() for text in texts), *((None, text) for text in SHARED)]
 
 MIN_COSINE = 0.7
 LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying|notice)([.-].*)?$"
@@ -170,7 +177,7 @@ def _terms(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0))
 
 
-def _weights(files: DataFrame, templates: list[tuple[str, str]]) -> tuple[list[dict[str, float]], dict[str, float], float]:
+def _weights(files: DataFrame, templates: list[tuple[str | None, str]]) -> tuple[list[dict[str, float]], dict[str, float], float]:
     """TF-IDF weights of each template, inverse document frequencies of their terms, and that of unseen terms.
 
     Frequencies are counted over all files. Only the templates' own terms come to the caller.
@@ -213,7 +220,7 @@ def _passages(files: DataFrame) -> DataFrame:
     )
 
 
-def own_notices(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = MIN_COSINE) -> DataFrame:
+def own_notices(files: DataFrame, templates: list[tuple[str | None, str]] = TEMPLATES, least: float = MIN_COSINE) -> DataFrame:
     """``path``, ``license``, ``cosine``, ``notice_words`` and ``n_words``, for files with a notice.
 
     ``cosine`` is that of the license's best passage, or null if a tag names the license.
@@ -252,7 +259,8 @@ def own_notices(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     # Lines of a paragraph that matches as a whole are not counted twice.
     whole, single = F.when(F.col("line") < 0, F.col("n")), F.when(F.col("line") >= 0, F.col("n"))
     alike = (
-        best.groupBy("path", "n_words", "paragraph", "license")
+        best.where("license IS NOT NULL")
+        .groupBy("path", "n_words", "paragraph", "license")
         .agg(F.max("cosine").alias("cosine"), F.greatest(F.max(whole), F.sum(single)).alias("words"))
         .groupBy("path", "license")
         .agg(F.max("cosine").alias("cosine"), F.sum("words").alias("words"), F.max("n_words").alias("n_words"))
@@ -279,7 +287,7 @@ def _directory(path: str) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
-def scan(files: DataFrame, path_col: str = "path", text_col: str = "text", templates: list[tuple[str, str]] = TEMPLATES, least: float = MIN_COSINE) -> DataFrame:
+def scan(files: DataFrame, path_col: str = "path", text_col: str = "text", templates: list[tuple[str | None, str]] = TEMPLATES, least: float = MIN_COSINE) -> DataFrame:
     """``path_col``, ``license``, ``found_in`` (``file``, ``directory`` or null), ``cosine`` and ``licensed_directory``.
 
     One row per input row. Rows with one path count as one file. Where licenses match equally

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from feedflow.llm.licenses import NOTICES, TEMPLATES, TEXTS, own_notices, scan
+from feedflow.llm.licenses import NOTICES, SHARED, TEMPLATES, TEXTS, own_notices, scan
 
 from .odd import ODD_TEXTS, words
 
@@ -35,7 +35,7 @@ def cosines(texts, lines):
         norm = math.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
         return sum(w * b.get(t, 0) for t, w in a.items()) / norm if norm else 0
 
-    return [max((round(cosine(vector(line), vector(n)), 9), name) for name, n in TEMPLATES) for line in lines]
+    return [max((round(cosine(vector(line), vector(n)), 9), name or "") for name, n in TEMPLATES) for line in lines]
 
 
 def test_scan(spark):
@@ -90,6 +90,8 @@ USUAL = {
     "Copyright 2020\n" + wrapped(TEXTS["BSD-2-Clause"][3]): "BSD-2-Clause",
     "Copyright 2020\n" + wrapped(TEXTS["BSD-3-Clause"][3]): "BSD-3-Clause",
     "\n\n".join(map(wrapped, (TEXTS["BSD-2-Clause"][1], TEXTS["BSD-3-Clause"][1]))): "BSD-3-Clause",
+    "\n\n".join((wrapped(TEXTS["BSD-3-Clause"][2].replace("copyright holder", "University")), wrapped(SHARED[0]))): "BSD-3-Clause",
+    wrapped(SHARED[0]): None,
     "We publish software, and permission to copy a license is a matter of law.\n\n" + words(5, 80): None,
     "\n" * 5000 + "MIT License" + "\n" * 5000: "MIT",
 }
