@@ -9,19 +9,24 @@ digit, so headers are recognised inside comments and however they are wrapped.
 A file that is called LICENSE or the like, or that is mostly notice, also speaks for its
 directory. Files without a notice take the license of the nearest directory above them that has one.
 
-All work is done by DataFrame functions. Lines and paragraphs are compared only if they hold one of
-a template's heaviest terms; without these the cosine can't reach the limit.
+All work is done by DataFrame functions. Lines and paragraphs are compared only if they share
+enough terms with a template; with fewer the cosine can't reach the limit.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
 import json
 import math
+import operator
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedflow.session import ensure_checkpoint_dir
+
 #: Usual one-line notices by SPDX identifier.
 NOTICES = {
     "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
@@ -192,17 +197,13 @@ def _weights(files: DataFrame, templates: list[tuple[str | None, str]]) -> tuple
     return [{t: ts.count(t) * idf[t] for t in ts} for ts in terms], idf, math.log(1 + n) + 1
 
 
-def _needed_terms(weights: list[dict[str, float]], least: float) -> list[str]:
-    """Terms of which a passage needs one to reach ``least``: what a template has besides them is too light."""
-    needed = set()
-    for of in weights:
-        left = total = sum(w * w for w in of.values())
-        for term in sorted(of, key=lambda t: (-of[t], t)):
-            if left < least * least * total * 0.999:
-                break
-            needed.add(term)
-            left -= of[term] ** 2
-    return sorted(needed)
+def _to_share(weights: dict[str, float], least: float) -> tuple[list[str], int]:
+    """What a passage must share with a template to reach ``least``: one of these heavy terms, and so many terms in all."""
+    terms = sorted(weights, key=lambda t: (-weights[t], t))
+    shared = list(itertools.accumulate(weights[t] ** 2 for t in terms))
+    enough = least * least * shared[-1] * 0.999
+    heavy = [t for t, before in zip(terms, [0, *shared]) if shared[-1] - before >= enough]
+    return heavy, next(n for n, of in enumerate(shared, 1) if of >= enough)
 
 
 def _constants(spark: SparkSession, fields: str, rows: list[dict]) -> DataFrame:
@@ -226,7 +227,11 @@ def own_notices(files: DataFrame, templates: list[tuple[str | None, str]] = TEMP
     ``cosine`` is that of the license's best passage, or null if a tag names the license.
     """
     weights, idf, unseen = _weights(files, templates)
-    needed = F.array(*map(F.lit, _needed_terms(weights, least)))
+    known = [(F.lit(list(of)), *_to_share(of, least)) for of in weights]
+
+    def comparable(terms: Column) -> Column:
+        return functools.reduce(operator.or_, (F.arrays_overlap(terms, F.lit(heavy)) & (F.size(F.array_intersect(terms, of)) >= n) for of, heavy, n in known))
+
     shares = [
         {"template": k, "license": templates[k][0], "term": t, "share": w / math.sqrt(sum(x * x for x in of.values()))}
         for k, of in enumerate(weights)
@@ -238,7 +243,8 @@ def own_notices(files: DataFrame, templates: list[tuple[str | None, str]] = TEMP
     passage = ["path", "n_words", "paragraph", "line", "n"]
     vectors = (
         _passages(sized)
-        .where(F.arrays_overlap("terms", needed))
+        # Exploding the one array that passes, or none, splits each passage into terms only once.
+        .select(*passage[:-1], F.explode(F.filter(F.array("terms"), comparable)).alias("terms"))
         .select(*passage[:-1], F.size("terms").alias("n"), F.explode("terms").alias("term"))
         .groupBy(*passage, "term")
         .agg(F.count("*").alias("times"))
@@ -295,7 +301,8 @@ def scan(files: DataFrame, path_col: str = "path", text_col: str = "text", templ
     directory. Other columns are ignored.
     """
     files = files.select(F.col(path_col).alias("path"), F.coalesce(text_col, F.lit("")).alias("text"))
-    own = own_notices(files.where("path IS NOT NULL"), templates, least)
+    ensure_checkpoint_dir(files.sparkSession)
+    own = own_notices(files.where("path IS NOT NULL"), templates, least).checkpoint()
     speaks = F.rlike(F.regexp_extract("path", r"[^/]*$", 0), F.lit(LICENSE_FILE)) | (F.col("notice_words") >= MOSTLY_NOTICE * F.col("n_words"))
     directories = (
         own.where(speaks).groupBy(_directory("path").alias("above")).agg(F.min_by("license", F.struct(-F.round("cosine", 9), "license")).alias("inherited"))
