@@ -61,3 +61,13 @@ def test_repeated_candidates_all_count(spark):
     rows = [(0, [1.0]), (1, [1.0]), (1, [1.0]), (2, [0.5])]
     got = sorted(tuple(r) for r in topk.nearest(table(spark, rows), table(spark, rows[:1]), 3).collect())
     assert got == [(0, 1, 1, 65536), (0, 2, 1, 65536), (0, 3, 2, 32768)]
+
+
+def test_copies_of_queries_are_not_broadcast(spark, capsys):
+    rows = [(i, [i / 8, 1.0]) for i in range(20)]
+    found_rows = topk.nearest(table(spark, rows), table(spark, rows), 2)
+    assert found_rows.count() == 40
+    found_rows.collect()
+    found_rows.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
