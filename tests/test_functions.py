@@ -8,7 +8,9 @@ from feedflow.functions import filenames
 from feedflow.functions.dates import parse_birth_date, parse_date
 from feedflow.functions.ids import id_parts
 from feedflow.functions.text import clean_text, whitelist_code
+from feedflow.operators.lines import longest_field, with_fields
 from feedflow.spec import VACCINATION_DATE_FORMATS as FORMATS
+from feedflow.spec import VACCINATION_FEED
 
 
 def _one_col(spark, values, expr):
@@ -85,3 +87,13 @@ def test_provider_from_base_name(spark):
         ("MGH", None), ("MGH.csv", None), (None, "blank_provider"), (None, "no_provider"),
         ("A B+C", None), (None, "provider_too_long"),
     ]
+
+
+def test_lines_and_dates_are_split_once(spark):
+    """Reading several parts of a value doesn't split it again for each."""
+    lines = spark.range(2).select(F.concat(F.col("id").cast("string"), F.lit("|2020-01-0"), F.col("id").cast("string")).alias("raw_line"))
+    split = with_fields(lines, VACCINATION_FEED).where((F.col("n_fields") >= 1) & (longest_field(VACCINATION_FEED) <= 500))
+    dates = lines.select(parse_date(F.col("raw_line"), ("yyyy-M-d",)).alias("date"))
+    for rows in (split, dates):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [r.fields[1] for r in split.collect()] == ["2020-01-00", "2020-01-01"]
