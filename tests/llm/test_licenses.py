@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from feedflow.llm.licenses import NOTICES, SHARED, TEMPLATES, TEXTS, own_notices, scan
+from feedflow.llm.licenses import NOTICES, SHARED, TEMPLATES, TEXTS, _can_match, own_notices, scan
 
 from .odd import ODD_TEXTS, words
 
@@ -103,3 +103,12 @@ def test_usual_files(spark):
     got = {r.path: r.license for r in scan(files).collect()}
     assert [got[f"{i}/x"] for i in range(len(USUAL))] == list(USUAL.values())
     assert {got[path] for path, _ in prose} == {None}
+
+
+def test_only_passages_that_can_match_are_compared(spark):
+    weights = {"apache": 3.0, "license": 2.0, "the": 1.0, "of": 1.0, "and": 1.0}
+    rows = [(["apache", "license"], True), (["apache", "the", "of"], True), (["apache"], True), (["license", "the", "of", "and"], False), ([], False)]
+    passages = spark.createDataFrame(rows, "known array<string>, expected boolean")
+    # Of the whole length of 16, "apache" has 9 and the other terms have 7.
+    for known, expected, found in passages.select("*", _can_match(passages.known, weights, 0.7)).collect():
+        assert found == expected, known
