@@ -112,3 +112,10 @@ def test_only_passages_that_can_match_are_compared(spark):
     # Of the whole length of 16, "apache" has 9 and the other terms have 7.
     for known, expected, found in passages.select("*", _can_match(passages.known, weights, 0.7)).collect():
         assert found == expected, known
+
+
+def test_passages_move_whole(spark):
+    files = spark.createDataFrame([("a", "Released under the MIT License.")], "path string, text string")
+    plan = own_notices(files)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("term#" in line for line in moved)
