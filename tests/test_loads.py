@@ -152,3 +152,10 @@ def test_strict_matches_one_file_at_a_time(spark):
     got = {r.file_path: (r.error_message if r.is_error else None) for r in log.collect()}
     assert got == _strict_one_by_one(spark, root)
     assert all(r.last_step == ("staged" if r.is_error else "complete") for r in log.collect())
+
+
+def test_strict_checks_leave_the_texts_behind(spark, monkeypatch):
+    checked, classify = [], outcomes.pre_classify
+    monkeypatch.setattr(outcomes, "pre_classify", lambda *args, **named: checked.append(classify(*args, **named)) or checked[-1])
+    strict.strict_feed_load(spark, data_dir(SMALL))
+    assert [{"raw_line", "first_name", "address_line1"} & set(rows.columns) for rows in checked] == [set()]
