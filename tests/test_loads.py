@@ -93,6 +93,21 @@ def test_stopped_run_leaves_no_trace_in_the_retry(spark, monkeypatch, batch_size
     assert stopped.load_log().where("is_error").count() == clean.load_log().where("is_error").count()
 
 
+def test_strict_checks_run_once(spark, monkeypatch):
+    store = TableStore(spark, fresh_root(spark), read_tables(spark, data_dir(SMALL)))
+    joins, write = {}, store.write
+
+    def noted(table, run_id, df, **parts):
+        joins[table, parts.get("step")] = df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+        write(table, run_id, df, **parts)
+
+    monkeypatch.setattr(store, "write", noted)
+    log = strict.strict_load(store)
+    assert log.where("is_error AND error_message IS NOT NULL").count() == log.where("is_error").count() > 0
+    # Judged rows are joined to their numbers and lines, failed files to the successful ones and their reasons.
+    assert (joins["judged", None], joins["load_events", "failed"]) == (2, 2)
+
+
 def test_silver_ids_go_on_and_archived_versions_stay_single(spark):
     root = data_dir(SMALL)
     store = TableStore(spark, fresh_root(spark), read_tables(spark, root))
