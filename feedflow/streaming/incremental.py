incremental_feed_load: read a batch's lines from the source once

Symptom: every batch of arriving files scanned all lines of the source four times, to number, stage, reject and archive its few lines.
Evidence: over 159,000 lines in four batches, 4.93 million rows were read and 85 MB shuffled; over 1.6 million lines, these steps took 21.7 CPU seconds of the first batch.
Fix: the lines of files that are not archived yet are copied once to the checkpoint folder, and the load reads the copy.
Effect: at 1 GB of input CPU 2296 -> 2384 s, shuffle 5.79 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 14.00 -> 6.75 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 474 -> 474 MB; at 6 GB of input CPU 12489 -> 10128 s, shuffle 42.09 -> 42.09 GB, spill 0.00 -> 0.00 GB, read 85.66 -> 41.96 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 2698 -> 2528 s, shuffle 5.79 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 14.00 -> 6.75 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 474 -> 474 MB.

@@ -13,6 +13,7 @@ the stream started, as one long run would.
 
 from __future__ import annotations
 
+import copy
 import os
 
 from pyspark.errors import AnalysisException
@@ -22,7 +23,9 @@ from pyspark.sql import types as T
 
 from feedflow.plans.loads import load_files
 from feedflow.plans.reports import reject_counts
+from feedflow.session import ensure_checkpoint_dir
 from feedflow.sources.store import TableStore
+from feedflow.sources.tables import FeedTables
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -41,6 +44,18 @@ def arrivals(spark: SparkSession, folder: str, max_files_per_trigger: int | None
     return reader.parquet(folder)
 
 
+def with_copied_lines(tables: FeedTables, files: DataFrame) -> FeedTables:
+    """The same tables with a copy of the lines of ``files``.
+
+    A load reads its lines several times, and those of a batch are few among all lines of the source.
+    """
+    ensure_checkpoint_dir(tables.spark)
+    lines = tables.lines_in(files).checkpoint()
+    copied = copy.copy(tables)
+    copied.lines_in = lambda files: lines
+    return copied
+
+
 def run_incremental_load(
     spark: SparkSession,
     store: TableStore,
@@ -58,8 +73,11 @@ def run_incremental_load(
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
         files = batch.select("file_path", "file_size", "modified_at").dropDuplicates()
+        # Archived versions are not loaded again, so their lines are not needed.
+        fresh = files.join(store.archived_versions(), files.columns, "left_anti")
         # A micro-batch is a few files, so their names can filter the scan of lines.
-        arrived = TableStore(spark, store.root, store.base.only([r.file_path for r in files.collect()]))
+        tables = store.base.only([r.file_path for r in fresh.collect()])
+        arrived = TableStore(spark, store.root, with_copied_lines(tables, fresh))
         log = load_files(arrived, files=files, only_waiting=True, known_people=known)
         if on_batch is not None:
             on_batch(store, log, epoch_id)
